@@ -113,9 +113,19 @@ def minmax(value, lo, hi) -> Column:
     return safe_ratio(col(value) - col(lo), col(hi) - col(lo))
 
 
+MEAN_DIGITS = 9
+
+
 def average_met(actual, mean) -> Column:
-    """1 when actual >= mean, else 0; a NULL on either side gives 0."""
-    return F.when(col(actual) >= col(mean), F.lit(1)).otherwise(F.lit(0)).cast("int")
+    """1 when actual >= mean, else 0; a NULL on either side gives 0.
+
+    Both sides are compared at nine decimals, so that values equal in exact
+    arithmetic but summed in a different order still compare equal (box
+    scores are in tenths and means run over at most a few dozen games, so
+    distinct values differ far above that precision).
+    """
+    a, m = F.round(col(actual), MEAN_DIGITS), F.round(col(mean), MEAN_DIGITS)
+    return F.when(a >= m, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
 def position_dummy_name(position: str) -> str:

@@ -56,11 +56,15 @@ def position_rolling_offense(clean: DataFrame, n: int = 15, stats=("pts", "fpts"
     """Trailing per-game output at each position, over the dates on which
     the team fielded that position."""
     sums = scored_totals(clean, stats, by_position=True, prefix="pos_")
-    return trailing_means(sums, ["team_id", "player_position"], [f"pos_{c}" for c in stats], n)
+    out = trailing_means(sums, ["team_id", "player_position"], [f"pos_{c}" for c in stats], n)
+    return out.select("team_id", "player_position", "game_date",
+                      *[c for c in out.columns if c not in ("team_id", "player_position", "game_date")])
 
 
 def position_rolling_defense(clean: DataFrame, n: int = 15, stats=("pts", "fpts")) -> DataFrame:
     """Trailing mean of what each team conceded to each position, over the
     dates on which it faced that position."""
     sums = allowed_totals(clean, stats, by_position=True, prefix="opp_pos_")
-    return trailing_means(sums, ["team_id", "player_position"], [f"opp_pos_{c}" for c in stats], n)
+    out = trailing_means(sums, ["team_id", "player_position"], [f"opp_pos_{c}" for c in stats], n)
+    return out.select("team_id", "player_position", "game_date",
+                      *[c for c in out.columns if c not in ("team_id", "player_position", "game_date")])
