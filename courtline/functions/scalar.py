@@ -77,15 +77,15 @@ def opponent_team(home="game_home_team_id", visitor="game_visitor_team_id", team
     return col(home) + col(visitor) - col(team)
 
 
+# An ISO date, optionally followed by a time of day and a zone designator.
+ISO_DATE_OR_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?$"
+
+
 def parse_feed_date(c) -> Column:
-    """Date part of an ISO timestamp ('2024-03-20T00:00:00.000Z') or ISO date;
-    NULL when neither form parses."""
+    """The date part of an ISO timestamp ('2024-03-20T00:00:00.000Z') or of
+    an ISO date ('2024-03-20'); NULL for any other text or an invalid date."""
     c = col(c)
-    return F.coalesce(
-        F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))),
-        F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mm:ssX"))),
-        F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd"))),
-    )
+    return F.when(c.rlike(ISO_DATE_OR_TIMESTAMP), F.substring(c, 1, 10).try_cast("date"))
 
 
 def root_value(c, power: str = "sqrt") -> Column:

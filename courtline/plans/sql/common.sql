@@ -81,3 +81,13 @@ confusion AS (
          count(*) FILTER (WHERE y = 1 AND pred = 0) AS fn, count(*) FILTER (WHERE y = 1 AND pred = 1) AS tp
   FROM classed
 ),
+feed AS (
+  SELECT p.page_id, p.pull_id, p.fetched_at, u.pos AS page_pos, u.r
+  FROM api_pages p, LATERAL (SELECT unnest(p.data) AS r, unnest(range(1, len(p.data) + 1)) AS pos) u
+),
+feed_complete AS (
+  SELECT page_id, pull_id, fetched_at, page_pos, r.*,
+         CASE WHEN regexp_matches(r.game.date, '^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?$')
+              THEN try_cast(substr(r.game.date, 1, 10) AS DATE) END AS feed_date
+  FROM feed WHERE r.game IS NOT NULL AND r.player IS NOT NULL AND r.team IS NOT NULL
+),
