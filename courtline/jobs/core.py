@@ -99,3 +99,18 @@ def standardize_features(spark: SparkSession, root: str, n: int = DEFAULT_PERIOD
                          stats=None) -> DataFrame:
     """The matchup feature table with root targets, scaled values and z-scores."""
     return features.build_features(clean_fact(spark, root), n, stats or ["fpts"])
+
+
+def write_features_by_stat(spark: SparkSession, root: str, n: int = DEFAULT_PERIOD,
+                           stats=None, path: str | None = None) -> DataFrame:
+    """One output per stat category: the six key columns plus that stat's
+    features under stat-free names, written partitioned by category and read
+    back whole."""
+    from courtline.session import scratch_path
+    from courtline.sources.files import write_table
+
+    stats = stats or ["pts", "reb", "ast", "fpts"]
+    path = path or scratch_path(spark, "features-by-stat")
+    table = features.build_features(clean_fact(spark, root), n, stats)
+    write_table(features.features_by_stat(table, stats), path, partition_by="category")
+    return spark.read.parquet(path)

@@ -13,6 +13,7 @@ from courtline.plans.players import player_rolling
 from courtline.plans.teams import (position_rolling_defense, position_rolling_offense,
                                    team_rolling_defense, team_rolling_offense)
 from courtline.schema import validate_period, validate_stats
+from courtline.session import materialize
 
 ACTUAL_COLUMNS = ["game_date", "player_id", "player_position", "team_id", "opponent_team_id", "min"]
 KEY_COLUMNS = ACTUAL_COLUMNS
@@ -62,11 +63,15 @@ def matchup_features(clean: DataFrame, n: int, stats) -> DataFrame:
     """
     n = validate_period(n)
     stats = validate_stats(stats)
-    players = player_rolling(clean.select(*ACTUAL_COLUMNS, *stats), n, stats)
+    clean = materialize(clean.select(*ACTUAL_COLUMNS, *stats), "clean-fact")
+    players = materialize(player_rolling(clean, n, stats), "player-rolling")
     league_players = league_player_baseline(players, stats)
     teams = team_features(clean, n, stats)
     league_teams = league_team_baseline(clean, n, stats)
-    team_side = teams.join(league_teams, ["player_position", "game_date"], "left")
+    # One row per (team, position, date): small next to the fact, and read
+    # twice below (own side and opponent side).
+    team_side = materialize(teams.join(league_teams, ["player_position", "game_date"], "left"),
+                            "team-side")
 
     own_cols = [f"team_{c}_pg" for c in stats] + [f"team_pos_{c}_pg" for c in stats] + \
         [f"league_{c}_pg_{s}" for c in stats for s in ("mean", "std")]
@@ -135,9 +140,14 @@ def standardize(features: DataFrame, stats) -> DataFrame:
 
 
 def build_features(clean: DataFrame, n: int, stats) -> DataFrame:
-    """Matchup features for period ``n`` and stats, standardized."""
+    """Matchup features for period ``n`` and stats, standardized.
+
+    The feature table is written once before scaling: the global extremes
+    and the scaled columns then read that copy instead of each running the
+    whole feature plan.
+    """
     stats = validate_stats(stats)
-    return standardize(matchup_features(clean, n, stats), stats)
+    return standardize(materialize(matchup_features(clean, n, stats), "matchup-features"), stats)
 
 
 def generic_name(name: str, stat: str) -> str:
@@ -162,10 +172,19 @@ def features_by_stat(standardized: DataFrame, stats) -> DataFrame:
     partitioned by category.
     """
     stats = validate_stats(stats)
+    def own(c):
+        return [c] + [x for x in feature_columns(c) if x != "player_avg_min"] + standardized_columns(c)
+
+    # Every category carries the same fields; a stat without a column of
+    # another (only pts and fpts have a scaled root) gets NULL there.
+    names = []
+    for c in stats:
+        names += [g for g in (generic_name(x, c) for x in own(c)) if g not in names]
     structs = []
     for c in stats:
-        own = [c] + [x for x in feature_columns(c) if x != "player_avg_min"] + standardized_columns(c)
+        have = {generic_name(x, c): x for x in own(c)}
         fields = [F.lit(c).alias("category")]
-        fields += [F.col(name).cast("double").alias(generic_name(name, c)) for name in own]
+        fields += [(F.col(have[g]).cast("double") if g in have else F.lit(None).cast("double")).alias(g)
+                   for g in names]
         structs.append(F.struct(*fields))
     return standardized.select(*KEY_COLUMNS, "player_avg_min", F.inline(F.array(*structs)))

@@ -9,6 +9,7 @@ from courtline.functions.scalar import average_met, root_value
 from courtline.plans.features import build_features
 from courtline.plans.reports import one_hot, upper_fence
 from courtline.schema import POSITIONS
+from courtline.session import materialize
 
 MODEL_FEATURES = ["opponent_team_opp_pos_fpts_pg_stand", "fpts_mean_stand", "min_stand"]
 
@@ -37,7 +38,7 @@ def modeling_table(clean: DataFrame, n: int, stat: str = "fpts", trim_k: float =
     outliers above the upper fence dropped, average-met label, complete rows
     only, positions one-hot encoded."""
     feats = build_features(clean, n, [stat])
-    feats = feats.withColumn(f"{stat}_normed", root_value(stat, "sqrt"))
+    feats = materialize(feats.withColumn(f"{stat}_normed", root_value(stat, "sqrt")), "standardized")
     fence = upper_fence(feats, stat, trim_k)
     trimmed = feats.filter(F.col(stat) <= fence)
     labelled = trimmed.withColumn(f"{stat}_avg_met", average_met("fpts", "player_fpts_mean"))

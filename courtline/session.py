@@ -16,6 +16,11 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Keep few finished query plans in the driver's status store; feature
+    # plans are wide and their descriptions add up over a session.
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.ui.retainedJobs": "100",
+    "spark.ui.retainedStages": "100",
 }
 
 
@@ -32,6 +37,9 @@ def build_session(master: str = "local[*]", app_name: str = "courtline",
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions is not None:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # In local mode the executors live in the driver's JVM.
+        conf.setdefault("spark.driver.memory", "8g")
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -64,3 +72,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Used where one derived table feeds many branches of a plan (the cleaned
+    fact feeds the player, team, opponent and league views). The branches
+    then scan a compact columnar copy, with column pruning and filter
+    pushdown, instead of each re-running the deduplicating shuffles of the
+    source, and the plan handed to the optimizer stays small. The copy lives
+    on the shared checkpoint file system, so it survives lost executors.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 
@@ -7,14 +8,29 @@ from courtline.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "courtline-tests", shuffle_partitions=8)
+    extra = {}
+    if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
+        # Tests run locally: a private checkpoint folder stands in for the
+        # shared one a cluster would name.
+        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="courtline-test-ckpt-")
+    session = build_session("local[4]", "courtline-tests", shuffle_partitions=8, extra=extra)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(extra.get("spark.checkpoint.dir")
+                                              or tempfile.mkdtemp(prefix="courtline-test-ckpt-"))
     yield session
     session.stop()
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def data_root():
+    """The folder holding sf0.001, sf0.01 and sf0.1 (and odd)."""
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
     return root
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root):
+    """The smallest scale: quick enough to run every query."""
+    return os.path.join(data_root, "sf0.001")
