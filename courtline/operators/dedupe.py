@@ -6,26 +6,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _pick_one(df: DataFrame, keys, order: list[Column]) -> DataFrame:
+    """The first row of each key in ``order``: the row with no row before it.
+
+    Written as a test of ``lag`` rather than ``row_number() = 1`` so that the
+    optimizer adds no partial top-1 before the shuffle: with few repeats per
+    key it would sort every row once more on the map side and drop almost
+    nothing.
+    """
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_first", F.lag(F.lit(1)).over(w).isNull()).filter("_first").drop("_first")
+
+
 def latest_by_key(df: DataFrame, keys, order: list[Column]) -> DataFrame:
-    """One row per key: the row that is largest by ``order`` (lexicographic).
+    """One row per key: the row that is largest by ``order`` (lexicographic,
+    NULL smallest).
 
-    Runs as a hash aggregate of ``max_by`` over a struct of the row, so
-    repeats collapse map-side before the shuffle on the key.
+    One shuffle on the key and one sort inside each partition. (An aggregate
+    of ``max_by`` over a struct of the row cannot use a hash buffer, so Spark
+    would sort every row twice, before and after the shuffle.) Rows that tie
+    on ``order`` must be copies of each other.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    rank = F.struct(*order)
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), rank).alias("_row"))
-    return picked.select(*keys, *[F.col("_row." + c).alias(c) for c in rest])
+    return _pick_one(df, keys, [c.desc_nulls_last() for c in order])
 
 
 def first_by_key(df: DataFrame, keys, order: list[Column]) -> DataFrame:
-    """One row per key: the row that is smallest by ``order``."""
+    """One row per key: the row that is smallest by ``order`` (NULL smallest)."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    rank = F.struct(*order)
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), rank).alias("_row"))
-    return picked.select(*keys, *[F.col("_row." + c).alias(c) for c in rest])
+    return _pick_one(df, keys, [c.asc_nulls_first() for c in order])
 
 
 def first_non_null_by_key(df: DataFrame, keys, cols, order: list[Column]) -> DataFrame:

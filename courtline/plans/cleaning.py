@@ -88,7 +88,6 @@ def clean_lines(lines: DataFrame, games: DataFrame, players: DataFrame) -> DataF
         F.coalesce("player_position", F.lit("UNK")).alias("player_position"),
         "team_id", opponent_team().alias("opponent_team_id"), "min", *COUNTS,
     ).withColumn("fpts", fantasy_points())
-    w = Window.partitionBy("player_id").orderBy("game_date", F.col("id").desc())
-    return shaped.withColumn("_prev", F.lag("game_date").over(w)) \
-        .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("game_date"))) \
-        .drop("_prev")
+    # Partitioned by (player, date), not by player alone, so that no single
+    # player's rows (the team line, or any hot key) land in one task.
+    return latest_by_key(shaped, ["player_id", "game_date"], [F.col("id")])
