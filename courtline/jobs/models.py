@@ -24,7 +24,7 @@ from courtline.operators.rolling import trailing_frame
 from courtline.plans import modeling
 from courtline.plans.evaluation import compare_models as compare_table
 from courtline.plans.modeling import MODEL_FEATURES
-from courtline.session import scratch_path
+from courtline.session import materialize, scratch_path
 from courtline.sources.files import append_log, write_table
 
 PERIODS = (15, 30, 50, 60)
@@ -111,23 +111,29 @@ def cross_validate_forest(spark: SparkSession, root: str, n: int = 30) -> DataFr
 def random_search_forest(spark: SparkSession, root: str, periods=PERIODS, n_iter: int = 9,
                          log_path: str | None = None) -> DataFrame:
     """Random search of forest settings per period (regressor by R2, classifier by
-    accuracy), logged per run name, best candidate refitted per period."""
+    accuracy), logged per run name, best candidate refitted per period.
+
+    The cleaned fact is written once and each period's modelling table once;
+    both kinds of forest search the same folded train rows of a period.
+    """
     log_path = log_path or scratch_path(spark, "search-log")
     candidates = tuning.random_candidates(tuning.RANDOM_GRID, n_iter)
+    clean = materialize(clean_fact(spark, root), "clean-fact")
     out = None
-    for kind in ("regressor", "classifier"):
-        run = f"random_{kind}"
-        for n in periods:
-            frame = _frame(spark, root, n)
+    for n in periods:
+        frame = model_frame(clean, n).checkpoint(eager=True)
+        for kind in ("regressor", "classifier"):
             folded = tuning.prepare(frame.filter(F.col("split") == "train"), kind)
             rows = tuning.search(folded, kind, candidates)
-            res = tuning.results_frame(spark, rows, {"run": run, "rolling_period": n})
+            res = tuning.results_frame(spark, rows, {"run": f"random_{kind}", "rolling_period": n})
             best = max(rows, key=lambda r: r["mean_score"])
-            tuning._estimator(kind, best).fit(folded)
+            tuning.estimator(kind, best).fit(folded)
             out = res if out is None else out.unionByName(res)
     cols = ["run", "rolling_period", "candidate", "trees", "depth", "min_split", "mean_score", "std_score", "rank"]
-    append_log(out.select(*cols).drop("run"), log_path, "random")
-    return out.select(*cols)
+    result = materialize(out.select(*cols), "random-search")
+    for run in ("random_regressor", "random_classifier"):
+        append_log(result.filter(F.col("run") == run).drop("run"), log_path, run)
+    return result
 
 
 def grid_search_forest(spark: SparkSession, root: str, n: int = 30, log_path: str | None = None) -> DataFrame:
