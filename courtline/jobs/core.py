@@ -66,26 +66,26 @@ def position_rolling_defense(spark: SparkSession, root: str, n: int = DEFAULT_PE
 
 def team_game_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per team and date, summed points scored and conceded."""
-    return teams.team_game_totals(clean_fact(spark, root))
+    return teams.team_game_totals(shared_fact(spark, root))
 
 
 def position_game_totals(spark: SparkSession, root: str) -> DataFrame:
     """The position grid: points scored by and conceded to each position."""
-    grid = teams.position_grid(clean_fact(spark, root), ["pts"])
+    grid = teams.position_grid(shared_fact(spark, root), ["pts"])
     return grid.select("team_id", "game_date", "player_position", "pos_pts", "opp_pos_pts")
 
 
 def league_team_baseline(spark: SparkSession, root: str, n: int = DEFAULT_PERIOD,
                          stats=None) -> DataFrame:
     """Per position and date, league mean and deviation of teams' lagged rolling figures."""
-    return league.league_team_baseline(clean_fact(spark, root), n, stats or DEFAULT_STATS)
+    return league.league_team_baseline(shared_fact(spark, root), n, stats or DEFAULT_STATS)
 
 
 def league_player_baseline(spark: SparkSession, root: str, n: int = DEFAULT_PERIOD,
                            stats=None) -> DataFrame:
     """Per position and date, league mean and deviation of players' lagged rolling figures."""
     stats = stats or DEFAULT_STATS
-    rows = players.player_rolling(clean_fact(spark, root), n, stats)
+    rows = players.player_rolling(shared_fact(spark, root), n, stats)
     return league.league_player_baseline(rows, stats)
 
 
@@ -114,3 +114,13 @@ def write_features_by_stat(spark: SparkSession, root: str, n: int = DEFAULT_PERI
     table = features.build_features(clean_fact(spark, root), n, stats)
     write_table(features.features_by_stat(table, stats), path, partition_by="category")
     return spark.read.parquet(path)
+
+
+def shared_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned fact written once and read back, for jobs that make
+    several passes over it (global moments, fences, quantile ranges, both
+    sides of a game): each pass then scans a columnar copy instead of
+    re-running the deduplicating shuffles of the stored lines."""
+    from courtline.session import materialize
+
+    return materialize(clean_fact(spark, root), "clean-fact")
