@@ -1,22 +1,16 @@
 import os
-import tempfile
 
 import pytest
 
-from courtline.session import build_session
+from courtline.session import build_session, checkpoint_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
-        # Tests run locally: a private checkpoint folder stands in for the
-        # shared one a cluster would name.
-        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="courtline-test-ckpt-")
-    session = build_session("local[4]", "courtline-tests", shuffle_partitions=8, extra=extra)
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(extra.get("spark.checkpoint.dir")
-                                              or tempfile.mkdtemp(prefix="courtline-test-ckpt-"))
+    session = build_session("local[4]", "courtline-tests", shuffle_partitions=8)
+    # Tests run locally: when the session names no shared checkpoint folder,
+    # a private one stands in for it.
+    checkpoint_dir(session)
     yield session
     session.stop()
 
