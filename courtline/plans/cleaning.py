@@ -21,20 +21,26 @@ def latest_records(lines: DataFrame) -> DataFrame:
 
 def latest_record_versions(lines: DataFrame) -> DataFrame:
     """Latest version per id, with the number of versions seen and whether
-    any two versions differ in a count or in the minutes text."""
+    any two versions differ in a count or in the minutes text.
+
+    One shuffle on the id: the version count and the value range are window
+    aggregates over the id's rows, and the latest row is the one with no row
+    before it in descending ``ingested_at`` order.
+    """
     value = F.struct(F.col("min"), *[F.col(c) for c in COUNTS])
-    # NULLs compare equal because the comparison is over whole structs.
-    summary = lines.groupBy("id").agg(
-        F.max_by(F.struct(*[c for c in lines.columns if c != "id"]), F.col("ingested_at")).alias("_row"),
-        F.count_distinct("ingested_at").alias("versions"),
-        F.min(value).alias("_lo"),
-        F.max(value).alias("_hi"),
-    )
+    every = Window.partitionBy("id")
+    latest_first = every.orderBy(F.col("ingested_at").desc())
     rest = [c for c in lines.columns if c != "id"]
-    return summary.select(
-        "id", *[F.col("_row." + c).alias(c) for c in rest], "versions",
-        (~F.expr("_lo <=> _hi")).alias("corrected"),
+    marked = lines.select(
+        "id", *rest,
+        F.lag(F.lit(1)).over(latest_first).isNull().alias("_first"),
+        F.size(F.collect_set("ingested_at").over(every)).alias("versions"),
+        # NULLs compare equal because the comparison is over whole structs.
+        F.min(value).over(every).alias("_lo"),
+        F.max(value).over(every).alias("_hi"),
     )
+    return marked.filter("_first").select(
+        "id", *rest, "versions", (~F.expr("_lo <=> _hi")).alias("corrected"))
 
 
 def distinct_games(games: DataFrame) -> DataFrame:
