@@ -91,7 +91,8 @@ def fit(unlabelled: DataFrame, toxic: DataFrame, prior: float, text: str = "text
     """A model from samples of at most ``most_toxic`` and ``most_unlabelled`` texts.
 
     Its features are the ``width`` word beginnings that are most typical of the
-    toxic sample, and at least three times as frequent there. Without toxic
+    toxic sample: at least three times as frequent there, and five standard
+    deviations beyond what chance would put there. Without toxic
     texts, or features, every text gets the prior as its score.
     """
     prior = min(max(prior, 1e-4), 0.5)
@@ -110,9 +111,10 @@ def fit(unlabelled: DataFrame, toxic: DataFrame, prior: float, text: str = "text
     if not size.get(True) or not size.get(False):
         return Model({}, float(np.log(prior / (1 - prior))))
     share = F.col("t") / size[True], (F.col("u") + 1) / size[False]
+    chance = share[1] * size[True]
     chosen = [r["feature"] for r in sample.mapInPandas(tally, "feature string, toxic boolean, n long").groupBy("feature")
               .agg(F.sum(F.when(F.col("toxic"), F.col("n")).otherwise(0)).alias("t"), F.sum(F.when(~F.col("toxic"), F.col("n")).otherwise(0)).alias("u"))
-              .where((F.col("t") >= 5) & (share[0] >= 3 * share[1]))
+              .where((F.col("t") >= 5) & (share[0] >= 3 * share[1]) & (F.col("t") - chance > 5 * F.sqrt(chance)))
               .orderBy((F.col("t") * F.log(share[0] / share[1])).desc(), "feature").limit(width).collect()]
     number = {f: i for i, f in enumerate(chosen)}
 
