@@ -20,6 +20,8 @@ from courtline.session import materialize
 
 SPACES = r"[\x20\x09-\x0D]+"
 WINDOW = 8
+#: Up to so many hosts, their verdicts are sent to every task; more are joined by a shuffle.
+MOST_SENT = 100_000
 SOFT_RULES = ("symbols", "lines", "lengths")
 
 
@@ -114,13 +116,15 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", carry: list
     rows = measure(docs, text, host, carry).withColumn("base_failed", hard_failure())
     rows = materialize(rows.withColumns({f"soft_{r}": rules[r] for r in SOFT_RULES}), "measured-documents")
     hosts = rows.groupBy("host").agg(F.count("*").alias("n"), *(F.count_if(f"soft_{r}").alias(r) for r in SOFT_RULES))
-    spread = hosts.agg(*(f(F.col(r) / F.col("n")).alias(f"{k}_{r}") for r in SOFT_RULES
+    spread = hosts.agg(F.count("*").alias("hosts"), *(f(F.col(r) / F.col("n")).alias(f"{k}_{r}") for r in SOFT_RULES
                          for k, f in (("mean", F.avg), ("var", F.var_pop)))).first()
     verdicts = []
     for r in SOFT_RULES:
         a, b = beta_prior(spread[f"mean_{r}"], spread[f"var_{r}"])
         verdicts.append(F.when((F.col(r) + a) / (F.col("n") + a + b) > worst_rate, F.lit(r)))
     verdict = hosts.select(F.col("host").alias("judged"), F.array_compact(F.array(*verdicts)).alias("host_rules"))
+    if spread["hosts"] <= MOST_SENT:
+        verdict = F.broadcast(verdict)
     broken = F.array_compact(F.array(*(F.when(F.col(f"soft_{r}"), F.lit(r)) for r in SOFT_RULES)))
     return (rows.join(verdict, F.col("host").eqNullSafe(F.col("judged")), "left")
             .withColumn("kept", ~F.col("base_failed") & ~F.arrays_overlap(broken, F.col("host_rules")))
