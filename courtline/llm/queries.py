@@ -58,11 +58,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Each document's toxicity, learnt from the labels of three quarters of the documents."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     held_out = F.coalesce(_fold("doc_id", 4) == 2, F.lit(False))
-    labels = read_table(spark, root, "labels").where(~held_out & F.col("toxic").isNotNull()).select(F.col("doc_id").alias("labelled"), "toxic")
-    marked = docs.where(~held_out).join(labels, F.col("doc_id") == F.col("labelled"), "left")
-    # The unlabelled side stands for all documents, the known toxic ones included.
-    model = toxicity.fit(marked, marked.where("toxic = 1"),
-                         labels.agg(F.avg("toxic")).first()[0] or 0.0)
+    labels = read_table(spark, root, "labels").where(~held_out & F.col("toxic").isNotNull())
+    model = toxicity.fit(docs.where(~held_out), labels.where("toxic = 1"), labels.agg(F.avg("toxic")).first()[0] or 0.0)
     return docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.3).cast("int"))
 

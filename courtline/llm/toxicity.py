@@ -32,11 +32,17 @@ def beginnings(word: str) -> set[str]:
     return {word[:n] for n in range(3, 7)} | {word + "$"}
 
 
+def marks(seen: dict[str, int]) -> set[str]:
+    """Features of beginnings seen so often: each, and again with a plus if seen repeatedly."""
+    return set(seen) | {b + "+" for b, n in seen.items() if n > 1}
+
+
 def features(text: str | None) -> set[str]:
-    found: set[str] = set()
-    for word in set(WORD.findall((text or "").lower())):
-        found |= beginnings(word)
-    return found
+    seen: dict[str, int] = {}
+    for word, n in Counter(WORD.findall((text or "").lower())).items():
+        for b in beginnings(word):
+            seen[b] = seen.get(b, 0) + n
+    return marks(seen)
 
 
 @dataclass
@@ -49,21 +55,21 @@ class Model:
 
     def score(self, text: str | None) -> float:
         """Probability that a text is toxic."""
-        found: set[str] = set()
-        for word in set(WORD.findall((text or "").lower())):
+        seen: dict[str, int] = {}
+        for word, n in Counter(WORD.findall((text or "").lower())).items():
             own = self.known.get(word)
             if own is None:
                 if len(self.known) > 500_000:
                     self.known.clear()
-                own = self.known[word] = tuple(b for b in beginnings(word) if b in self.weights)
-            if own:
-                found.update(own)
-        total = self.constant + sum(self.weights[f] for f in sorted(found))
+                own = self.known[word] = tuple(b for b in beginnings(word) if b in self.weights or b + "+" in self.weights)
+            for b in own:
+                seen[b] = seen.get(b, 0) + n
+        total = self.constant + sum(self.weights.get(f, 0.0) for f in sorted(marks(seen)))
         return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
 
 
 def train(rows: np.ndarray, columns: np.ndarray, positive: np.ndarray, width: int, prior: float,
-          steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+          steps: int = 2000, rate: float = 0.05, decay: float = 1e-5) -> tuple[np.ndarray, float]:
     """Weights and constant that minimise the non-negative risk.
 
     ``rows`` and ``columns`` say which text has which feature, ``positive`` which
@@ -86,19 +92,23 @@ def train(rows: np.ndarray, columns: np.ndarray, positive: np.ndarray, width: in
     return weights[:-1], float(weights[-1])
 
 
-def fit(unlabelled: DataFrame, toxic: DataFrame, prior: float, text: str = "text", key: str = "doc_id",
+def fit(docs: DataFrame, toxic: DataFrame, prior: float, text: str = "text", key: str = "doc_id",
         most_toxic: int = 4000, most_unlabelled: int = 12000, width: int = 8192) -> Model:
     """A model from samples of at most ``most_toxic`` and ``most_unlabelled`` texts.
 
-    Its features are the ``width`` word beginnings that are most typical of the
-    toxic sample: at least three times as frequent there, and five standard
-    deviations beyond what chance would put there. Without toxic
-    texts, or features, every text gets the prior as its score.
+    ``docs`` are unlabelled and stand for all texts, toxic ones included;
+    ``toxic`` names known ones by their key. Keys are sampled first, so that only
+    the sample's texts move. The model's features are the ``width`` word
+    beginnings most typical of the toxic sample: at least three times as frequent
+    there, and five standard deviations beyond what chance would put there.
+    Without toxic texts, or features, every text gets the prior as its score.
     """
     prior = min(max(prior, 1e-4), 0.5)
-    sides = [hashed_sample(rows.select(F.col(key).alias("key"), F.col(text).alias("text")), "key", most)
-             .select("text", F.lit(side).alias("toxic")) for rows, most, side in ((toxic, most_toxic, True), (unlabelled, most_unlabelled, False))]
-    sample = sides[0].unionByName(sides[1]).repartition(F.xxhash64("text")).persist()
+    keys = [hashed_sample(rows.where(F.col(key).isNotNull()).select(F.col(key).alias("key")), "key", most).withColumn("toxic", F.lit(side))
+            for rows, most, side in ((toxic, most_toxic, True), (docs, most_unlabelled, False))]
+    sample = (docs.select(F.col(key).alias("known"), F.col(text).alias("text"))
+              .join(F.broadcast(keys[0].unionByName(keys[1])), F.col("known") == F.col("key"))
+              .select("toxic", "text").repartition(F.xxhash64("text")).persist())
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
