@@ -31,9 +31,10 @@ def fantasy_points(prefix: str = "") -> Column:
 
 def coerce_minutes(c="min") -> Column:
     """Minutes as sent (text) to a number; anything that is not a decimal
-    number (clock form, blank, NULL, NaN, DNP) becomes 0."""
-    parsed = F.trim(col(c).cast("string")).try_cast("double")
-    return F.coalesce(F.nanvl(parsed, F.lit(None).cast("double")), F.lit(0.0))
+    number (clock form, blank, NULL, NaN, Infinity, DNP) becomes 0."""
+    text = F.trim(col(c).cast("string"))
+    number = F.when(text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$"), text)
+    return F.coalesce(number.try_cast("double"), F.lit(0.0))
 
 
 def full_name(first="first_name", last="last_name") -> Column:

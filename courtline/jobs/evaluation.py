@@ -49,10 +49,13 @@ def classification_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
-    """Exact ROC AUC of the 30-minus-15 game rolling-mean score."""
+    """Exact ROC AUC of the 30-minus-15 game rolling-mean score.
+
+    Scores are rounded to nine decimals, so that rounding noise splits no ties.
+    """
     preds = baseline_predictions(spark, root)
     scored = preds.select("fpts_avg_met",
-                          (F.col("player_fpts_mean_30") - F.col("player_fpts_mean_15")).alias("score"))
+                          F.round(F.col("player_fpts_mean_30") - F.col("player_fpts_mean_15"), 9).alias("score"))
     # Read several times by the exact rank computation: written once.
     scored = materialize(scored.filter(F.col("score").isNotNull()), "auc-scores")
     return rank_auc(scored, "fpts_avg_met", "score")

@@ -96,7 +96,8 @@ def gaussian_density(df: DataFrame, value: str, points: int = 50) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth h = s n^(-1/5) on an
     even grid from min to max.
 
-    Values are first counted, so the work is distinct values x grid points;
+    Equal values have no bandwidth: their grid's densities are NULL. Values are
+    first counted, so the work is distinct values x grid points;
     the grid side is a fixed handful of rows.
     """
     rows = df.filter(F.col(value).isNotNull())
@@ -109,7 +110,7 @@ def gaussian_density(df: DataFrame, value: str, points: int = 50) -> DataFrame:
     step = F.when(F.lit(points) > 1, (hi - lo) / F.lit(float(points - 1))).otherwise(F.lit(0.0))
     grid = grid.select("k", (lo + F.col("k") * step).alias("x"))
     vals = rows.groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
-    z = (F.col("x") - F.col(value)) / h
+    z = (F.col("x") - F.col(value)) / F.nullif(h, F.lit(0.0))
     kern = vals.select(value, "_c", F.explode(F.array(*[F.lit(k) for k in range(points)])).alias("k"))
     kern = kern.join(F.broadcast(grid), "k")
     summed = kern.groupBy("k", "x").agg(F.sum(F.col("_c") * F.exp(-(z * z) / 2.0)).alias("_s"))

@@ -34,7 +34,7 @@ def latest_record_versions(lines: DataFrame) -> DataFrame:
     marked = lines.select(
         "id", *rest,
         F.lag(F.lit(1)).over(latest_first).isNull().alias("_first"),
-        F.size(F.collect_set("ingested_at").over(every)).alias("versions"),
+        F.size(F.collect_set("ingested_at").over(every)).cast("long").alias("versions"),
         # NULLs compare equal because the comparison is over whole structs.
         F.min(value).over(every).alias("_lo"),
         F.max(value).over(every).alias("_hi"),

@@ -41,6 +41,6 @@ def modeling_table(clean: DataFrame, n: int, stat: str = "fpts", trim_k: float =
     feats = materialize(feats.withColumn(f"{stat}_normed", root_value(stat, "sqrt")), "standardized")
     fence = upper_fence(feats, stat, trim_k)
     trimmed = feats.filter(F.col(stat) <= fence)
-    labelled = trimmed.withColumn(f"{stat}_avg_met", average_met("fpts", "player_fpts_mean"))
+    labelled = trimmed.withColumn(f"{stat}_avg_met", average_met(stat, f"player_{stat}_mean"))
     complete = labelled.dropna(how="any")
     return one_hot(complete, "player_position", POSITIONS).withColumn("rolling_period", F.lit(int(n)))

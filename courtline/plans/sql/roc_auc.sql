@@ -1,6 +1,6 @@
 WITH {common},
-s AS (SELECT fpts_avg_met AS y, player_fpts_mean_30 - player_fpts_mean_15 AS score FROM baseline
-      WHERE player_fpts_mean_30 - player_fpts_mean_15 IS NOT NULL),
+s AS (SELECT fpts_avg_met AS y, round(player_fpts_mean_30 - player_fpts_mean_15, 9) AS score FROM baseline
+      WHERE round(player_fpts_mean_30 - player_fpts_mean_15, 9) IS NOT NULL),
 pos AS (SELECT score FROM s WHERE y = 1),
 neg AS (SELECT score FROM s WHERE y <> 1),
 cnt AS (SELECT (SELECT count(*) FROM pos) AS positives, (SELECT count(*) FROM neg) AS negatives),

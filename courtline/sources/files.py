@@ -35,11 +35,5 @@ def append_log(df: DataFrame, path: str, run: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     out = df.withColumn("run", F.lit(run)) if "run" not in df.columns else df
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        out.write.mode("overwrite").partitionBy("run").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path)
     return out
