@@ -22,6 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtline.llm.samples import hashed_sample
+from courtline.session import materialize
+
+#: Up to so many hosts, what is known of them is sent to every task; more are joined by a shuffle.
+MOST_SENT = 100_000
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|svg|iframe|select|button|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -185,6 +189,9 @@ def extract(pages: DataFrame, page: str = "html", url: str = "url", key: str = "
 
     regions = (hashed_sample(rows.select("host", "key", "html"), "key", sampled, "host").groupBy("host")
                .applyInPandas(wrappers, "known_host string, region array<string>"))
+    regions = materialize(regions, "regions")
+    if regions.count() <= MOST_SENT:
+        regions = F.broadcast(regions)
 
     @F.pandas_udf("string")
     def text_of(pages: pd.Series, regions: pd.Series) -> pd.Series:
