@@ -6,15 +6,16 @@ is that on unlabelled ones less the prior's share of the risk on toxic ones. A
 flexible model can drive this difference below zero, which no true risk can be;
 training then steps back until it isn't (non-negative risk estimator).
 
-The model is logistic over the beginnings of a text's words, so that it knows
-inflected and compound forms too.
+The model is logistic over how often words with known beginnings occur per
+hundred words, so that it knows inflected and compound forms too, and a long text
+isn't toxic for a few chance likenesses.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -32,17 +33,25 @@ def beginnings(word: str) -> set[str]:
     return {word[:n] for n in range(3, 7)} | {word + "$"}
 
 
-def marks(seen: dict[str, int]) -> set[str]:
-    """Features of beginnings seen so often: each, and again with a plus if seen repeatedly."""
-    return set(seen) | {b + "+" for b, n in seen.items() if n > 1}
+def counted(text: str | None) -> Counter[str]:
+    """The words of a text and how often each occurs."""
+    return Counter(WORD.findall((text or "").lower()))
 
 
-def features(text: str | None) -> set[str]:
-    seen: dict[str, int] = {}
-    for word, n in Counter(WORD.findall((text or "").lower())).items():
+def weight_of_one(words: Counter[str]) -> float:
+    """What one occurrence adds to a feature: a share in percent, as if the text had fifty more words."""
+    return 100 / (words.total() + 50)
+
+
+def features(text: str | None, among: Container[str]) -> dict[str, float]:
+    """How frequent each of the beginnings ``among`` is in a text."""
+    words = counted(text)
+    one, seen = weight_of_one(words), {}
+    for word, n in words.items():
         for b in beginnings(word):
-            seen[b] = seen.get(b, 0) + n
-    return marks(seen)
+            if b in among:
+                seen[b] = seen.get(b, 0.0) + n * one
+    return seen
 
 
 @dataclass
@@ -51,42 +60,41 @@ class Model:
 
     weights: dict[str, float]
     constant: float
-    known: dict[str, tuple[str, ...]] = field(default_factory=dict, repr=False)
+    known: dict[str, float] = field(default_factory=dict, repr=False)
 
     def score(self, text: str | None) -> float:
         """Probability that a text is toxic."""
-        seen: dict[str, int] = {}
-        for word, n in Counter(WORD.findall((text or "").lower())).items():
+        words, total = counted(text), 0.0
+        for word, n in words.items():
             own = self.known.get(word)
             if own is None:
                 if len(self.known) > 500_000:
                     self.known.clear()
-                own = self.known[word] = tuple(b for b in beginnings(word) if b in self.weights or b + "+" in self.weights)
-            for b in own:
-                seen[b] = seen.get(b, 0) + n
-        total = self.constant + sum(self.weights.get(f, 0.0) for f in sorted(marks(seen)))
-        return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+                own = self.known[word] = sum(self.weights.get(b, 0.0) for b in sorted(beginnings(word)))
+            total += n * own
+        return float(1 / (1 + np.exp(-np.clip(self.constant + total * weight_of_one(words), -30, 30))))
 
 
-def train(rows: np.ndarray, columns: np.ndarray, positive: np.ndarray, width: int, prior: float,
+def train(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, positive: np.ndarray, width: int, prior: float,
           steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and constant that minimise the non-negative risk.
 
-    ``rows`` and ``columns`` say which text has which feature, ``positive`` which
-    texts are known to be toxic; the others are unlabelled.
+    ``rows``, ``columns`` and ``values`` say which text has which feature and how
+    much of it, ``positive`` which texts are known to be toxic; the others are
+    unlabelled.
     """
     weights = np.zeros(width + 1)
     weights[-1] = np.log(prior / (1 - prior))
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     share = np.where(positive, prior / max(1, positive.sum()), 1 / max(1, (~positive).sum()))
     for step in range(1, steps + 1):
-        logit = weights[-1] + np.bincount(rows, weights[columns], len(positive))
+        logit = weights[-1] + np.bincount(rows, weights[columns] * values, len(positive))
         toxic = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
         as_clean = np.logaddexp(0, logit) * share * np.where(positive, -1, 1)
         clean_slope = toxic * share * np.where(positive, -1, 1)
         toxic_slope = np.where(positive, (toxic - 1) * share, 0)
         slope = toxic_slope + clean_slope if as_clean.sum() >= 0 else -clean_slope
-        gradient = np.append(np.bincount(columns, slope[rows], width), slope.sum()) + decay * np.append(weights[:-1], 0)
+        gradient = np.append(np.bincount(columns, slope[rows] * values, width), slope.sum()) + decay * np.append(weights[:-1], 0)
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
         weights -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
     return weights[:-1], float(weights[-1])
@@ -113,7 +121,7 @@ def fit(docs: DataFrame, toxic: DataFrame, prior: float, text: str = "text", key
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for side in (True, False):
-                counts = Counter(f for t in batch["text"][batch["toxic"] == side] for f in features(t))
+                counts = Counter(b for t in batch["text"][batch["toxic"] == side] for b in set().union(*map(beginnings, counted(t))))
                 if counts:
                     yield pd.DataFrame({"feature": pd.Series(list(counts), dtype=object), "toxic": side, "n": list(counts.values())})
 
@@ -128,15 +136,17 @@ def fit(docs: DataFrame, toxic: DataFrame, prior: float, text: str = "text", key
               .orderBy((F.col("t") * F.log(share[0] / share[1])).desc(), "feature").limit(width).collect()]
     number = {f: i for i, f in enumerate(chosen)}
 
-    @F.pandas_udf("array<int>")
-    def numbered(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.array(sorted(number[f] for f in features(t) if f in number), np.int32) for t in texts], dtype=object)
+    @F.pandas_udf("has array<int>, much array<double>")
+    def numbered(texts: pd.Series) -> pd.DataFrame:
+        found = [sorted((number[b], x) for b, x in features(t, number).items()) for t in texts]
+        return pd.DataFrame({"has": [[i for i, _ in f] for f in found], "much": [[x for _, x in f] for f in found]})
 
-    found = sample.select("toxic", numbered("text").alias("has")).orderBy("toxic", "has").toPandas()
+    found = sample.select("toxic", numbered("text").alias("found")).select("toxic", "found.*").orderBy("toxic", "has", "much").toPandas()
     sample.unpersist()
     rows = np.repeat(np.arange(len(found)), found["has"].map(len))
     columns = np.concatenate([*found["has"], np.zeros(0, np.int32)]).astype(np.int64)
-    weights, constant = train(rows, columns, found["toxic"].to_numpy(bool), len(chosen), prior)
+    values = np.concatenate([*found["much"], np.zeros(0)])
+    weights, constant = train(rows, columns, values, found["toxic"].to_numpy(bool), len(chosen), prior)
     return Model(dict(zip(chosen, weights.tolist())), constant)
 
 

@@ -66,7 +66,7 @@ def test_risk_estimator_separates_positives_hidden_among_the_unlabelled():
     pick = np.random.default_rng(0)
     toxic = np.r_[np.ones(200, bool), pick.random(2000) < 0.2]
     columns = np.where(toxic, 0, 1)
-    weights, constant = toxicity.train(np.arange(2200), columns, np.arange(2200) < 200, 2, prior=0.2)
+    weights, constant = toxicity.train(np.arange(2200), columns, np.ones(2200), np.arange(2200) < 200, 2, prior=0.2)
     assert weights[0] + constant > 0.5 > -0.5 > weights[1] + constant
 
 
@@ -78,6 +78,7 @@ def test_toxicity_of_held_out_texts(spark):
     model = toxicity.fit(table, table.where("doc_id < 300 and doc_id % 5 = 0").select("doc_id"), 0.2)
     scores = {r.doc_id: r.s for r in table.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("s")).collect()}
     assert all((scores[i] >= 0.3) == (i % 5 == 0) for i in range(300, 600)) and 0 <= scores[None] < 0.3
+    assert model.score("lorum ipsam " * 500 + "grob") < 0.3 <= model.score("lorum ipsam " * 500 + "grob grobian " * 40)
     assert toxicity.fit(table, table.limit(0).select("doc_id"), 0.2).score("grob") == pytest.approx(0.2)
 
 
