@@ -1,92 +1,73 @@
-"""Panel operators: carry values forward over a cohort's active dates and
-summarise across the entities of the cohort.
+"""Panel operators: values that hold from one row of an entity to its next.
 
 An entity (a team at a position, a player) has rows on some dates. Its
 *cohort* (a position) is *active* on the dates where at least one of its
 entities has a non-NULL value. On every active date between an entity's first
 and last row, the entity contributes, per column, its latest non-NULL value
-(no age limit). A cross-section then gives the mean and sample deviation over
-the contributing entities.
-
-Instead of building every calendar day for every entity and deleting idle
-days, each row is valid on ``[date, next_date)`` (its own date only for the
-entity's last row), and is expanded to the active dates inside that interval
-only. The active dates are numbered per cohort; a calendar of the cohort's
-days maps any day to the number of active dates before it, so the interval's
-active dates are a contiguous index range found with two equi-joins. The
-calendar and the numbered dates are bounded by cohorts x calendar days, not
-by the data, so adaptive execution broadcasts them when their measured size
-is small and falls back to a shuffle join otherwise.
+(no age limit).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Values are summed as decimals, so that what was added comes off exactly and
+#: equal values have no deviation at all.
+VALUE = "decimal(18,10)"
+SQUARES = "decimal(38,20)"
+
 
 def _list(x):
     return [x] if isinstance(x, str) else list(x)
 
 
-def active_dates(rows: DataFrame, cohort, cols, date="game_date") -> DataFrame:
-    """Distinct (cohort, date) where some row has a non-NULL value."""
-    cohort = _list(cohort)
-    any_value = F.lit(False)
-    for c in cols:
-        any_value = any_value | F.col(c).isNotNull()
-    return rows.filter(any_value).select(*cohort, date).distinct()
+def _mean_and_deviation(n: Column, total: Column, squares: Column) -> tuple[Column, Column]:
+    """Mean and sample deviation of n values from their sum and sum of squares."""
+    # The casts keep all ten (and for squares twenty) decimals through each step.
+    total = total.cast("decimal(19,10)")
+    mean = F.try_divide(total, n).cast(VALUE)
+    apart = squares - mean * (total + total - n.cast("decimal(9,0)") * mean).cast("decimal(19,10)")
+    return (F.try_divide(total.cast("double"), n),
+            F.when(n > 1, F.sqrt(F.greatest(apart.cast("double"), F.lit(0.0)) / (n - 1))))
 
 
-def carry_forward(rows: DataFrame, entity, cohort, cols, date="game_date") -> DataFrame:
-    """Each entity's latest non-NULL value of each column on every active date
-    of its cohort between the entity's first and last row.
+def carried_cross_section(rows: DataFrame, entity, cohort, cols, date="game_date", suffixes=("mean", "std")) -> DataFrame:
+    """Mean and sample deviation of each column across a cohort's entities on its active dates.
 
     ``rows`` holds one row per (entity, date); ``cohort`` columns must be
-    constant within an entity. Returns (entity..., cohort..., date, cols...).
+    constant within an entity. Every value is added on its own date and taken
+    off on the date of the entity's next row (after its last row, on the next
+    day). Summed per date and then along the calendar, this gives each date's
+    figures without a copy of the value for every date that it holds on.
     """
-    entity = _list(entity)
     cohort = _list(cohort)
-    keys = entity + [c for c in cohort if c not in entity]
-    w = Window.partitionBy(*keys).orderBy(date)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    base = rows.select(*keys, date, *cols)
-    carried = base.select(
-        *keys,
-        F.col(date).alias("_start"),
-        F.coalesce(F.lead(date).over(w), F.date_add(F.col(date), 1)).alias("_end"),
-        *[F.last(c, ignorenulls=True).over(running).alias(c) for c in cols],
-    )
-
-    active = active_dates(base, cohort, cols, date)
-    # Calendar of each cohort's days, from its first row to the day after its last.
-    span = base.groupBy(*cohort).agg(F.min(date).alias("_lo"), F.max(date).alias("_hi"))
-    days = span.select(*cohort, F.explode(F.sequence("_lo", F.date_add("_hi", 1))).alias("_day"))
-    flagged = days.join(active.withColumnRenamed(date, "_day").withColumn("_act", F.lit(1)),
-                        [*cohort, "_day"], "left")
-    cw = Window.partitionBy(*cohort).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    calendar = flagged.select(*cohort, "_day", F.coalesce(F.sum(F.coalesce("_act", F.lit(0))).over(cw),
-                                                          F.lit(0)).cast("int").alias("_before"))
-    numbered = calendar.join(active.withColumnRenamed(date, "_day"), [*cohort, "_day"], "left_semi") \
-        .select(*cohort, F.col("_before").alias("_idx"), F.col("_day").alias(date))
-
-    lo = calendar.select(*cohort, F.col("_day").alias("_start"), F.col("_before").alias("_i0"))
-    hi = calendar.select(*cohort, F.col("_day").alias("_end"), F.col("_before").alias("_i1"))
-    spans = carried.join(lo, [*cohort, "_start"]).join(hi, [*cohort, "_end"]) \
-        .filter(F.col("_i1") > F.col("_i0"))
-    expanded = spans.select(*keys, *cols,
-                            F.explode(F.sequence("_i0", F.col("_i1") - 1)).alias("_idx"))
-    return expanded.join(numbered, [*cohort, "_idx"]).select(*keys, date, *cols)
-
-
-def cross_section(rows: DataFrame, group, cols, suffixes=("mean", "std")) -> DataFrame:
-    """Mean and sample deviation of each column across rows of each group."""
-    group = _list(group)
-    aggs = []
+    keys = [*_list(entity), *(c for c in cohort if c not in _list(entity))]
+    series = Window.partitionBy(*keys).orderBy(date)
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = rows.select(
+        *cohort, F.col(date).alias("_from"), F.coalesce(F.lead(date).over(series), F.date_add(date, 1)).alias("_to"),
+        reduce(or_, (F.col(c).isNotNull() for c in cols)).alias("_active"),
+        *(F.last(c, ignorenulls=True).over(so_far).cast(VALUE).alias(c) for c in cols))
+    steps = held.select(*cohort, *cols, F.inline(F.array(
+        F.struct(F.col("_from").alias(date), F.lit(1).alias("_sign"), F.col("_active").alias("_active")),
+        F.struct(F.col("_to").alias(date), F.lit(-1).alias("_sign"), F.lit(False).alias("_active")))))
+    signed = lambda x: F.when(F.col("_sign") > 0, x).otherwise(-x)
+    changes = steps.groupBy(*cohort, date).agg(
+        F.max("_active").alias("_active"),
+        *(F.sum(F.when(F.col(c).isNotNull(), F.col("_sign"))).alias(f"_n_{c}") for c in cols),
+        *(F.sum(signed(F.col(c))).alias(f"_sum_{c}") for c in cols),
+        *(F.sum(signed(F.col(c) * F.col(c))).cast(SQUARES).alias(f"_squares_{c}") for c in cols))
+    along = Window.partitionBy(*cohort).orderBy(date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = changes.select(*cohort, date, "_active", *(F.sum(c).over(along).alias(c) for c in changes.columns if c[:3] in ("_n_", "_su", "_sq")))
+    out = []
     for c in cols:
-        aggs.append(F.avg(c).alias(f"{c}_{suffixes[0]}"))
-        aggs.append(F.stddev_samp(c).alias(f"{c}_{suffixes[1]}"))
-    return rows.groupBy(*group).agg(*aggs)
+        figures = _mean_and_deviation(F.col(f"_n_{c}"), F.col(f"_sum_{c}"), F.col(f"_squares_{c}").cast(SQUARES))
+        out += [f.alias(f"{c}_{s}") for f, s in zip(figures, suffixes)]
+    return sums.where("_active").select(*cohort, date, *out)
 
 
 def daily_fill(rows: DataFrame, entity, cols, date="game_date", day="day") -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.operators.panel import carry_forward, cross_section
+from courtline.operators.panel import carried_cross_section
 from courtline.operators.rolling import trailing_means
 from courtline.plans.teams import position_grid
 
@@ -26,8 +26,7 @@ def league_team_baseline(clean: DataFrame, n: int, stats) -> DataFrame:
     raw = list(stats) + [f"opp_{c}" for c in stats]
     rolled = trailing_means(grid, ["team_id", "player_position"], raw, n).drop(*raw)
     cols = [f"{c}_pg" for c in raw]
-    carried = carry_forward(rolled, ["team_id", "player_position"], "player_position", cols)
-    section = cross_section(carried, ["player_position", "game_date"], cols)
+    section = carried_cross_section(rolled, ["team_id", "player_position"], "player_position", cols)
     out_cols = [c for c in section.columns if c not in ("player_position", "game_date")]
     w = Window.partitionBy("player_position").orderBy("game_date")
     return section.select("player_position", "game_date",
@@ -44,8 +43,7 @@ def league_player_baseline(player_rows: DataFrame, stats) -> DataFrame:
     {c}_mean_mean/std.
     """
     cols = [f"player_{c}_per36" for c in stats] + [f"player_{c}_mean" for c in stats]
-    carried = carry_forward(player_rows, ["player_id", "player_position"], "player_position", cols)
-    section = cross_section(carried, ["player_position", "game_date"], cols)
+    section = carried_cross_section(player_rows, ["player_id", "player_position"], "player_position", cols)
     renames = {}
     for c in stats:
         for s in ("mean", "std"):
