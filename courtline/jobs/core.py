@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtline.plans import cleaning, features, league, players, teams
+from courtline.session import materialize, scratch_path
+from courtline.sources.files import write_table
 from courtline.sources.tables import LeagueTables
 
 DEFAULT_PERIOD = 15
@@ -44,6 +46,12 @@ def player_rolling_form(spark: SparkSession, root: str, n: int = DEFAULT_PERIOD)
     return players.player_rolling_form(clean_fact(spark, root), n)
 
 
+def player_minutes_trend(spark: SparkSession, root: str, n: int = DEFAULT_PERIOD) -> DataFrame:
+    """Games played this season and mean minutes of the last n of them, going into each game."""
+    t = LeagueTables(spark, root)
+    return players.minutes_trend(t.box_lines, t.box_games, n)
+
+
 def team_rolling_offense(spark: SparkSession, root: str, n: int = DEFAULT_PERIOD) -> DataFrame:
     """Each team's trailing per-game points and fantasy points."""
     return teams.team_rolling_offense(clean_fact(spark, root), n)
@@ -101,14 +109,19 @@ def standardize_features(spark: SparkSession, root: str, n: int = DEFAULT_PERIOD
     return features.build_features(clean_fact(spark, root), n, stats or ["fpts"])
 
 
+def export_features(spark: SparkSession, root: str, path: str | None = None, n: int = DEFAULT_PERIOD,
+                    stats=None) -> DataFrame:
+    """The standardized feature table written to a new folder and read back."""
+    path = path or scratch_path(spark, "features")
+    write_table(standardize_features(spark, root, n, stats), path, mode="error")
+    return spark.read.parquet(path)
+
+
 def write_features_by_stat(spark: SparkSession, root: str, n: int = DEFAULT_PERIOD,
                            stats=None, path: str | None = None) -> DataFrame:
     """One output per stat category: the six key columns plus that stat's
     features under stat-free names, written partitioned by category and read
     back whole."""
-    from courtline.session import scratch_path
-    from courtline.sources.files import write_table
-
     stats = stats or ["pts", "reb", "ast", "fpts"]
     path = path or scratch_path(spark, "features-by-stat")
     table = features.build_features(clean_fact(spark, root), n, stats)
@@ -121,6 +134,4 @@ def shared_fact(spark: SparkSession, root: str) -> DataFrame:
     several passes over it (global moments, fences, quantile ranges, both
     sides of a game): each pass then scans a columnar copy instead of
     re-running the deduplicating shuffles of the stored lines."""
-    from courtline.session import materialize
-
     return materialize(clean_fact(spark, root), "clean-fact")

@@ -24,7 +24,7 @@ from courtline.operators.rolling import trailing_frame
 from courtline.plans import modeling
 from courtline.plans.evaluation import compare_models as compare_table
 from courtline.plans.modeling import MODEL_FEATURES
-from courtline.session import materialize, scratch_path
+from courtline.session import checkpoint_dir, materialize, scratch_path
 from courtline.sources.files import append_log, write_table
 
 PERIODS = (15, 30, 50, 60)
@@ -108,6 +108,11 @@ def cross_validate_forest(spark: SparkSession, root: str, n: int = 30) -> DataFr
     return spark.createDataFrame(rows, "fold int, rows bigint, r2 double")
 
 
+def default_log(spark: SparkSession) -> str:
+    """The log that searches share unless they are given another."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/search-log"
+
+
 def random_search_forest(spark: SparkSession, root: str, periods=PERIODS, n_iter: int = 9,
                          log_path: str | None = None) -> DataFrame:
     """Random search of forest settings per period (regressor by R2, classifier by
@@ -116,7 +121,7 @@ def random_search_forest(spark: SparkSession, root: str, periods=PERIODS, n_iter
     The cleaned fact is written once and each period's modelling table once;
     both kinds of forest search the same folded train rows of a period.
     """
-    log_path = log_path or scratch_path(spark, "search-log")
+    log_path = log_path or default_log(spark)
     candidates = tuning.random_candidates(tuning.RANDOM_GRID, n_iter)
     clean = materialize(clean_fact(spark, root), "clean-fact")
     out = None
@@ -138,7 +143,7 @@ def random_search_forest(spark: SparkSession, root: str, periods=PERIODS, n_iter
 
 def grid_search_forest(spark: SparkSession, root: str, n: int = 30, log_path: str | None = None) -> DataFrame:
     """Grid search of forest regressor settings by 3-fold cross-validated R2."""
-    log_path = log_path or scratch_path(spark, "search-log")
+    log_path = log_path or default_log(spark)
     frame = _frame(spark, root, n)
     folded = tuning.prepare(frame.filter(F.col("split") == "train"), "regressor")
     rows = tuning.search(folded, "regressor", tuning.grid(tuning.REGRESSOR_GRID))
@@ -168,7 +173,7 @@ def sweep_rolling_period(spark: SparkSession, root: str, periods=PERIODS, path:
         res = tuning.results_frame(spark, rows, {"rolling_period": n})
         out = res if out is None else out.unionByName(res)
     result = out.select("rolling_period", "trees", "depth", "min_split", "mean_score", "std_score", "rank")
-    append_log(result, os.path.join(base, "log"), "sweep_classifier")
+    append_log(result, default_log(spark), "sweep_classifier")
     return result
 
 

@@ -75,6 +75,27 @@ def impute_positions(players: DataFrame) -> DataFrame:
     )
 
 
+def played_lines(latest: DataFrame, games: DataFrame) -> DataFrame:
+    """Lines with minutes, as numbers, beside their game's date, season and teams."""
+    g = distinct_games(games).select("game_id", "game_date", "game_season",
+                                     "game_home_team_id", "game_visitor_team_id")
+    return with_minutes(latest).join(g, "game_id", "inner")
+
+
+def with_minutes(latest: DataFrame) -> DataFrame:
+    """Lines whose minutes, read as a number, aren't 0."""
+    return latest.withColumn("min", coerce_minutes("min")).filter(F.col("min") != 0)
+
+
+def one_per_day(rows: DataFrame) -> DataFrame:
+    """One row per (player, date): the larger id wins.
+
+    Partitioned by (player, date), not by player alone, so that no single
+    player's rows (the team line, or any hot key) land in one task.
+    """
+    return latest_by_key(rows, ["player_id", "game_date"], [F.col("id")])
+
+
 def clean_lines(lines: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
     """The cleaned player-game fact, ready for rolling features.
 
@@ -83,17 +104,11 @@ def clean_lines(lines: DataFrame, games: DataFrame, players: DataFrame) -> DataF
     opponent from the game; canonical position from the imputed players;
     fantasy points. One row per (player, date): the larger id wins.
     """
-    latest = latest_records(lines).withColumn("min", coerce_minutes("min")) \
-        .filter(F.col("min") != 0)
-    g = distinct_games(games).select("game_id", "game_date", "game_season",
-                                     "game_home_team_id", "game_visitor_team_id")
     pos = impute_positions(players).select("player_id", F.col("position").alias("player_position"))
-    joined = latest.join(g, "game_id", "inner").join(pos, "player_id", "left")
+    joined = played_lines(latest_records(lines), games).join(pos, "player_id", "left")
     shaped = joined.select(
         "id", "game_id", "game_date", "game_season", "player_id",
         F.coalesce("player_position", F.lit("UNK")).alias("player_position"),
         "team_id", opponent_team().alias("opponent_team_id"), "min", *COUNTS,
     ).withColumn("fpts", fantasy_points())
-    # Partitioned by (player, date), not by player alone, so that no single
-    # player's rows (the team line, or any hot key) land in one task.
-    return latest_by_key(shaped, ["player_id", "game_date"], [F.col("id")])
+    return one_per_day(shaped)

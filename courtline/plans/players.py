@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtline.functions.scalar import average_met
-from courtline.operators.rolling import per36, trailing_frame
+from courtline.functions.scalar import average_met, fantasy_points
+from courtline.operators.rolling import per36, series_window, trailing_frame
+from courtline.plans.cleaning import latest_records, one_per_day, played_lines, with_minutes
 
 
 def player_rolling(clean: DataFrame, n: int, stats) -> DataFrame:
@@ -35,3 +36,28 @@ def player_rolling_form(clean: DataFrame, n: int = 15) -> DataFrame:
         "player_fpts_mean", "player_fpts_per36", "player_avg_min",
         average_met("fpts", "player_fpts_mean").alias("fpts_avg_met"),
     )
+
+
+def minutes_trend(lines: DataFrame, games: DataFrame, n: int = 15) -> DataFrame:
+    """Going into each game: the player's games so far this season and the mean
+    minutes of the last ``n`` of them."""
+    season = ["player_id", "game_season"]
+    before = series_window(season).rowsBetween(Window.unboundedPreceding, -1)
+    return one_per_day(played_lines(latest_records(lines), games)).select(
+        *season, "game_date", "min", F.count(F.lit(1)).over(before).alias("games_played"),
+        F.avg("min").over(trailing_frame(season, n, lagged=True)).alias("avg_min"))
+
+
+def current_form(versions: DataFrame, n: int = 15) -> DataFrame:
+    """Each player's form going into the next game: the last ``n`` games played.
+
+    ``versions`` holds the latest version of each record with its game date;
+    records without a date don't count.
+    """
+    played = one_per_day(with_minutes(versions.filter(F.col("game_date").isNotNull())).withColumn("fpts", fantasy_points()))
+    latest_first = Window.partitionBy("player_id").orderBy(F.col("game_date").desc())
+    last = played.withColumn("_back", F.row_number().over(latest_first)).filter(F.col("_back") <= n)
+    return last.groupBy("player_id").agg(
+        F.max_by("team_id", "game_date").alias("team_id"), F.max("game_date").alias("last_game_date"),
+        F.count(F.lit(1)).alias("games"), F.avg("fpts").alias("fpts_mean"),
+        per36(F.sum("fpts"), F.sum("min")).alias("fpts_per36"), F.avg("min").alias("avg_min"))

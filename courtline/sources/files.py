@@ -3,9 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A table that a job adds to.
+
+    The schema is declared, so a folder that is missing, or holds only what a
+    stopped write left behind, reads as an empty table.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+    """Write a table's partitions that ``df`` has rows of; its others stay as they are."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> str:
     """Write a DataFrame as Parquet; partition columns become folders."""
     writer = df.write.mode(mode)
@@ -16,24 +37,26 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=
 
 
 def write_csv_extract(df: DataFrame, path: str, mode: str = "overwrite") -> str:
-    """Cache a flat extract as CSV with a header line."""
-    df.write.mode(mode).option("header", True).csv(path)
+    """Cache a flat extract as CSV with a header line.
+
+    Every value is quoted, so white space, line breaks, quotes and backslashes
+    come back as they were; only empty text comes back as NULL. A file that holds
+    line breaks can't be split for reading, so files are kept to a million rows.
+    """
+    df.write.mode(mode).options(**CSV, quoteAll=True, maxRecordsPerFile=1_000_000).csv(path)
     return path
 
 
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a cached CSV extract with its declared schema, dropping exact repeats."""
-    return spark.read.option("header", True).schema(schema).csv(path).distinct()
+    return spark.read.options(**CSV, multiLine=True, lineSep="\n").schema(schema).csv(path).distinct()
 
 
 def append_log(df: DataFrame, path: str, run: str) -> DataFrame:
-    """Append rows to a log table partitioned by run name.
+    """Append rows to a log table partitioned by run name, with the time of logging.
 
-    Re-running a run name replaces that run's partition only (dynamic partition
-    overwrite), so a retried job does not duplicate its rows.
+    Earlier rows stay, also those of the same run name.
     """
-    from pyspark.sql import functions as F
-
-    out = df.withColumn("run", F.lit(run)) if "run" not in df.columns else df
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path)
+    out = df.withColumn("run", F.lit(run)).withColumn("logged_at", F.current_timestamp())
+    out.write.mode("append").partitionBy("run").parquet(path)
     return out

@@ -1,3 +1,5 @@
+import pytest
+
 from courtline.plans.cleaning import clean_lines
 from courtline.plans.features import build_features, matchup_features
 from tests.worked_example import COLUMNS, EXPECTED, rounded, tables
@@ -24,3 +26,13 @@ def test_standardized_table_has_expected_width(spark):
     feats = matchup_features(clean, 2, ["fpts"])
     assert len(feats.columns) == 22
     assert len(build_features(clean, 2, ["fpts"]).columns) == 29
+
+
+def test_standardized_values_match_worked_example(spark):
+    # Player 11 on 7 January: points and minutes of all games run from 2 to 30 and from 12 to 36. The guards'
+    # per-36 rates going in are 27.2727, 22.9091 and 14.4, the teams' guards last scored 25, 21 and 14 a game.
+    want = {"pts_normed": 2.1544, "pts_normed_scaled": 0.4842, "team_pts_pg_stand": 1.7961,
+            "opponent_team_opp_pos_pts_pg_stand": -0.3203, "player_pts_per36_stand": 0.8776, "pts_mean_stand": 0.8511,
+            "min_stand": 0.5}
+    table = build_features(clean_lines(*tables(spark)), 2, ["pts"])
+    assert rounded(table, list(want))["01-07", 11] == [pytest.approx(x, abs=2e-4) for x in want.values()]
