@@ -15,6 +15,7 @@ import html
 import re
 from collections import Counter
 from difflib import SequenceMatcher
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -37,6 +38,8 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
 HOLDERS = set("html body nav header footer aside article main section div form ul ol dl table blockquote figure details dialog menu fieldset".split())
 #: Elements, and words in class names or ids, of what is not part of an article.
 ASIDE = set("nav footer aside form menu dialog header".split())
+#: Elements that are no asides whatever their class.
+PAGE_WIDE = set("html body main".split())
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|menu|nav\w*|sidebar|comments?|footer|header|"
     r"popup|modal|newsletter|subscribe|share|sharing|social|related|breadcrumbs?)(?=$|[\s_-])", re.I)
@@ -85,9 +88,34 @@ def blocks(page: str | None) -> list[Block]:
     return out
 
 
+@lru_cache(1 << 14)
 def is_aside(part: str) -> bool:
     name, _, names = part.partition(".")
-    return name in ASIDE or bool(names and ASIDE_NAMES.search(names))
+    return name in ASIDE or name not in PAGE_WIDE and bool(names and ASIDE_NAMES.search(names))
+
+
+def main_blocks(page: list[Block]) -> list[Block]:
+    """The blocks outside menus, notices and the like.
+
+    A form or a telling class name doesn't make an aside of an element that holds
+    nearly all of the page's text, or most of it with the main heading.
+    """
+    size, headed = Counter(), set()
+    for b in page:
+        held = [b.path[:i] for i in range(1, len(b.path) + 1)]
+        size.update(dict.fromkeys(held, len(b.text)))
+        headed.update(held if b.tag == "h1" else ())
+    total = sum(len(b.text) for b in page)
+
+    @cache
+    def aside(path: tuple[str, ...]) -> bool:
+        if not path:
+            return False
+        wide = size[path] >= 0.9 * total or path in headed and size[path] >= 0.5 * total
+        named = is_aside(path[-1]) and not (wide and path[-1].partition(".")[0] not in ASIDE - {"form"})
+        return named or aside(path[:-1])
+
+    return [b for b in page if not aside(b.path)]
 
 
 class Group(NamedTuple):
@@ -152,8 +180,8 @@ def region(wrapper: list[Group], pages: list[list[Block]]) -> tuple[str, ...] |
     """The element that holds the article: of those with slots outside asides, the one with most text."""
     known, size = slots(wrapper), Counter()
     for page in pages:
-        for b in page:
-            if (b.path, b.tag) in known and not any(map(is_aside, b.path)):
+        for b in main_blocks(page):
+            if (b.path, b.tag) in known:
                 whole = next((i for i, p in enumerate(b.path) if p.partition(".")[0] in ("article", "main")), len(b.path) - 1)
                 size[b.path[:whole + 1]] += len(b.text)
     return max(size, key=lambda p: (size[p], p)) if size else None
@@ -161,7 +189,8 @@ def region(wrapper: list[Group], pages: list[list[Block]]) -> tuple[str, ...] |
 
 def article(page: list[Block], where: tuple[str, ...] | None) -> str:
     """The page's text within a region; if it has none there, within its own region."""
-    inside = lambda r: [b.text for b in page if r is not None and b.path[:len(r)] == r and not any(map(is_aside, b.path[len(r):]))]
+    kept = main_blocks(page)
+    inside = lambda r: [b.text for b in kept if r is not None and b.path[:len(r)] == r]
     return "\n\n".join(inside(where) or inside(region(infer([page]), [page])))
 
 

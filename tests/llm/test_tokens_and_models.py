@@ -96,6 +96,19 @@ def test_articles_of_two_templates(spark):
     assert (got[90], got[91], got[92]) == ("", "", "plain")
 
 
+def texts_of(spark, pages):
+    """The main texts of pages of one host, in order."""
+    table = spark.createDataFrame([(i, "http://one.example/", h) for i, h in enumerate(pages)], "page_id long, url string, html string")
+    return [r.text for r in page_text.extract(table).orderBy("document.page_id").collect()]
+
+
+def test_elements_around_the_whole_page_are_no_asides(spark):
+    inner = "<nav><a>no</a></nav><div class='post'><h1>Title {0}</h1><p>" + "long text {0} " * 20 + "</p></div><div class='sidebar'>no</div>"
+    want = [f"Title {i}\n\n" + (f"long text {i} " * 20).strip() for i in range(4)]
+    for around in ("<body class='right-sidebar'>{}</body>", "<body><form id='page'>{}</form></body>", "<body><div class='has-sidebar'>{}</div><footer>no"):
+        assert texts_of(spark, [around.format(inner.format(i)) for i in range(4)]) == want
+
+
 def test_wrapper_has_repeated_and_optional_groups():
     pages = [page_text.blocks("<h1>a</h1>" + "<p>b</p>" * n + ("<ul><li>c</ul>" if n == 3 else "")) for n in (2, 3)]
     shown = str(page_text.Group(tuple(page_text.infer(pages))))
