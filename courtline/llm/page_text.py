@@ -177,14 +177,16 @@ def slots(items) -> set[tuple]:
 
 
 def region(wrapper: list[Group], pages: list[list[Block]]) -> tuple[str, ...] | None:
-    """The element that holds the article: of those with slots outside asides, the one with most text."""
-    known, size = slots(wrapper), Counter()
+    """The element that holds the article: an article or main element if it has most of the text outside asides, else the whole page."""
+    known, size, total = slots(wrapper), Counter(), 0
     for page in pages:
         for b in main_blocks(page):
             if (b.path, b.tag) in known:
-                whole = next((i for i, p in enumerate(b.path) if p.partition(".")[0] in ("article", "main")), len(b.path) - 1)
+                total += len(b.text)
+                whole = next((i for i, p in enumerate(b.path) if p.partition(".")[0] in ("article", "main")), -1)
                 size[b.path[:whole + 1]] += len(b.text)
-    return max(size, key=lambda p: (size[p], p)) if size else None
+    where = max(size, key=lambda p: (size[p], p)) if size else None
+    return where if where is None or 2 * size[where] >= total else ()
 
 
 def article(page: list[Block], where: tuple[str, ...] | None) -> str:

@@ -109,6 +109,13 @@ def test_elements_around_the_whole_page_are_no_asides(spark):
         assert texts_of(spark, [around.format(inner.format(i)) for i in range(4)]) == want
 
 
+def test_title_and_introduction_stay_with_a_longer_section(spark):
+    page = "<body><nav>no</nav><div class='post'><h1>Title {0}</h1><p>Intro {0}</p><{1}>{2}</{1}></div><footer>no"
+    for tag, inner in (("section", "<p>long text {0}"), ("ul", "<li>long item {0}"), ("blockquote", "long quote {0}")):
+        pages = [page.format(i, tag, inner.format(i) + " more" * 50) for i in range(4)]
+        assert texts_of(spark, pages) == [f"Title {i}\n\nIntro {i}\n\n{inner.format(i).partition('>')[2] or inner.format(i)}" + " more" * 50 for i in range(4)]
+
+
 def test_wrapper_has_repeated_and_optional_groups():
     pages = [page_text.blocks("<h1>a</h1>" + "<p>b</p>" * n + ("<ul><li>c</ul>" if n == 3 else "")) for n in (2, 3)]
     shown = str(page_text.Group(tuple(page_text.infer(pages))))
