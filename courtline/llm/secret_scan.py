@@ -35,8 +35,13 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 18),
     Rule("hex", r"[0-9a-f]+", 16),
 )
+#: A key up to its END line or, without one, to the end of its base64 text. Possessive
+#: repeats keep the matcher from recursing on long keys.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\n]*+)*+(?:(?:[\s\"',>#*|]|\\[nrt])*+[A-Za-z0-9+/=]{16,}+)*+(?:\r?\n[A-Za-z0-9+/=]++(?=[^\S\n]*+(?:\n|\Z)))?+)")
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 20),
+    Rule("private_key", PRIVATE_KEY, 20),
     Rule("github", r"ghp_[A-Za-z0-9]+", 40),
 )
 BREAK = "\0"
