@@ -1,12 +1,11 @@
-"""Main text of web pages, by wrappers inferred for each host.
-
-Pages of one host come from one template. A wrapper is a regular expression
-without alternatives over a page's tags: fixed tags, text slots, optional and
-repeated groups. It is inferred from a sample of the host's pages: repeats within
-a page become a repeated group, then the pages are aligned one after another, and
-what one of them lacks becomes an optional group. The slots with the most text
-outside menus, notices and the like tell which part of the template holds the
-article; that part is taken whole from every page of the host.
+"""Main text of web pages, by what all pages of a host's layouts have in common.
+
+Menus, notices and the like are told by their elements and class names, unless
+they hold nearly all of a page. Pages of one host come from a few templates. A
+wrapper is a regular expression without alternatives over a page's tags, with
+optional and repeated groups; pages whose sections have the same wrapper are of
+one layout. Figures over all pages of a layout tell where its articles are, so
+that a page is never judged by pages of another layout.
 """
 
 from __future__ import annotations
@@ -16,16 +15,17 @@ import re
 from collections import Counter
 from difflib import SequenceMatcher
 from functools import cache, lru_cache
+from hashlib import blake2b
+from itertools import groupby
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.samples import hashed_sample
 from courtline.session import materialize
 
-#: Up to so many hosts, what is known of them is sent to every task; more are joined by a shuffle.
+#: Up to so many layouts, what is known of them is sent to every task; more are joined by a shuffle.
 MOST_SENT = 100_000
 
 TOKEN = re.compile(
@@ -36,6 +36,8 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
              "sub sup time tt u var wbr br".split())
 #: Elements that hold others and are closed explicitly.
 HOLDERS = set("html body nav header footer aside article main section div form ul ol dl table blockquote figure details dialog menu fieldset".split())
+#: Holders that make a page's layout; the others are part of a text.
+SECTIONS = set("body nav header footer aside article main section div form".split())
 #: Elements, and words in class names or ids, of what is not part of an article.
 ASIDE = set("nav footer aside form menu dialog header".split())
 #: Elements that are no asides whatever their class.
@@ -171,29 +173,28 @@ def infer(pages: list[list[Block]]) -> list[Group]:
     return wrapper or []
 
 
-def slots(items) -> set[tuple]:
-    """The text slots of a wrapper, as (path, tag)."""
-    return {s for i in items for s in (slots(i.items) if isinstance(i, Group) else {i})}
+def inside(path: tuple[str, ...]) -> int:
+    """How much of a path leads to an article or main element, that included; 0 without one."""
+    return next((i for i, p in enumerate(path, 1) if p.partition(".")[0] in ("article", "main")), 0)
 
 
-def region(wrapper: list[Group], pages: list[list[Block]]) -> tuple[str, ...] | None:
-    """The element that holds the article: an article or main element if it has most of the text outside asides, else the whole page."""
-    known, size, total = slots(wrapper), Counter(), 0
-    for page in pages:
-        for b in main_blocks(page):
-            if (b.path, b.tag) in known:
-                total += len(b.text)
-                whole = next((i for i, p in enumerate(b.path) if p.partition(".")[0] in ("article", "main")), -1)
-                size[b.path[:whole + 1]] += len(b.text)
-    where = max(size, key=lambda p: (size[p], p)) if size else None
-    return where if where is None or 2 * size[where] >= total else ()
+def layout(page: list[Block]) -> str:
+    """The wrapper of a page's sections; what an article is made of doesn't count."""
+    paths = (tuple(n for p in b.path[:inside(b.path) or None] if (n := p.partition(".")[0]) in SECTIONS) for b in page)
+    return str(Group(tuple(infer([[Block(path, "", "") for path, _ in groupby(paths)]]))))
+
 
+def key_of(*parts: str) -> int:
+    return int.from_bytes(blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
-def article(page: list[Block], where: tuple[str, ...] | None) -> str:
-    """The page's text within a region; if it has none there, within its own region."""
-    kept = main_blocks(page)
-    inside = lambda r: [b.text for b in kept if r is not None and b.path[:len(r)] == r]
-    return "\n\n".join(inside(where) or inside(region(infer([page]), [page])))
+
+def read(pages: pd.Series) -> pd.DataFrame:
+    """Each page's layout and its text blocks outside asides."""
+    out = []
+    for page in pages:
+        kept = main_blocks(blocks(page))
+        out.append((key_of(layout(kept)), [b.text for b in kept], [inside(b.path) > 0 for b in kept]))
+    return pd.DataFrame(out, columns=["layout", "texts", "inside"])
 
 
 def host_of(url):
@@ -201,31 +202,27 @@ def host_of(url):
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def extract(pages: DataFrame, page: str = "html", url: str = "url", key: str = "page_id", sampled: int = 12,
-            carry: list[str] | None = None) -> DataFrame:
+def layouts(pages: DataFrame) -> DataFrame:
+    """What all pages (host, read) of each host and layout tell: whether article and main elements have most of the text."""
+    size = lambda texts: F.aggregate(texts, F.lit(0).cast("long"), lambda n, t: n + F.length(t))
+    marked = F.transform(F.filter(F.arrays_zip("read.texts", "read.inside"), lambda b: b["inside"]), lambda b: b["texts"])
+    return pages.select("host", "read.layout", size(F.col("read.texts")).alias("size"), size(marked).alias("marked")).groupBy("host", "layout").agg(
+        (2 * F.sum("marked") >= F.sum("size")).alias("only_marked"))
+
+
+def extract(pages: DataFrame, page: str = "html", url: str = "url", carry: list[str] | None = None) -> DataFrame:
     """Each page with its main text.
 
     Returns ``document`` (a struct of the columns in ``carry``, all by default)
     and ``text``: blocks in page order, joined by an empty line, or empty if
-    there is none. A host's wrapper comes from ``sampled`` of its pages at most;
-    pages without a URL share one.
+    there is none. Pages without a URL count as one host's.
     """
-    rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in carry or pages.columns)).alias("document"), F.col(page).alias("html"),
-                        F.coalesce(host_of(F.col(url)), F.lit("")).alias("host"), F.col(key).alias("key"))
-
-    def wrappers(sample: pd.DataFrame) -> pd.DataFrame:
-        read = [blocks(h) for h in sample.sort_values(["key", "html"])["html"]]
-        wrapper = infer(read)
-        return pd.DataFrame({"known_host": [sample["host"].iat[0]], "region": [list(region(wrapper, read) or ())]})
-
-    regions = (hashed_sample(rows.select("host", "key", "html"), "key", sampled, "host").groupBy("host")
-               .applyInPandas(wrappers, "known_host string, region array<string>"))
-    regions = materialize(regions, "regions")
-    if regions.count() <= MOST_SENT:
-        regions = F.broadcast(regions)
-
-    @F.pandas_udf("string")
-    def text_of(pages: pd.Series, regions: pd.Series) -> pd.Series:
-        return pd.Series([article(blocks(h), None if r is None or not len(r) else tuple(r)) for h, r in zip(pages, regions)], dtype=object)
-
-    return rows.join(regions, F.col("host") == F.col("known_host"), "left").select("document", text_of("html", "region").alias("text"))
+    reader = F.pandas_udf(read, "layout long, texts array<string>, inside array<boolean>")
+    rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in carry or pages.columns)).alias("document"),
+                        F.coalesce(host_of(F.col(url)), F.lit("")).alias("host"), reader(page).alias("read"))
+    known = materialize(layouts(rows).withColumnsRenamed({"host": "known_host", "layout": "known_layout"}), "layouts")
+    if known.count() <= MOST_SENT:
+        known = F.broadcast(known)
+    kept = F.filter(F.arrays_zip("read.texts", "read.inside"), lambda b: b["inside"] | ~F.col("only_marked"))
+    return rows.join(known, (F.col("host") == F.col("known_host")) & (F.col("read.layout") == F.col("known_layout")), "left").select(
+        "document", F.array_join(F.transform(kept, lambda b: b["texts"]), "\n\n").alias("text"))

@@ -116,6 +116,14 @@ def test_title_and_introduction_stay_with_a_longer_section(spark):
         assert texts_of(spark, pages) == [f"Title {i}\n\nIntro {i}\n\n{inner.format(i).partition('>')[2] or inner.format(i)}" + " more" * 50 for i in range(4)]
 
 
+def test_a_rare_layout_of_a_large_host_keeps_its_articles(spark):
+    common = "<body><article><h1>Title {0}</h1><p>" + "long text {0} " * 30 + "</article><footer>no"
+    rare = "<body><article>Teaser {0}</article><div class='story'><p>" + "other text {0} " * 30 + "</div><footer>no"
+    found = texts_of(spark, [(rare if i == 77 else common).format(i) for i in range(100)])
+    assert found[77] == "Teaser 77\n\n" + ("other text 77 " * 30).strip()
+    assert found[5] == "Title 5\n\n" + ("long text 5 " * 30).strip()
+
+
 def test_wrapper_has_repeated_and_optional_groups():
     pages = [page_text.blocks("<h1>a</h1>" + "<p>b</p>" * n + ("<ul><li>c</ul>" if n == 3 else "")) for n in (2, 3)]
     shown = str(page_text.Group(tuple(page_text.infer(pages))))
