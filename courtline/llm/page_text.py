@@ -4,8 +4,9 @@ Menus, notices and the like are told by their elements and class names, unless
 they hold nearly all of a page. Pages of one host come from a few templates. A
 wrapper is a regular expression without alternatives over a page's tags, with
 optional and repeated groups; pages whose sections have the same wrapper are of
-one layout. Figures over all pages of a layout tell where its articles are, so
-that a page is never judged by pages of another layout.
+one layout. Figures over all pages of a layout tell where its articles are and
+which texts before and after them are the template's own, as they stay the same
+from page to page.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from courtline.session import materialize
 
 #: Up to so many layouts, what is known of them is sent to every task; more are joined by a shuffle.
 MOST_SENT = 100_000
+#: A layout with fewer different pages doesn't tell its template's text from its articles'.
+FEWEST_PAGES = 5
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|svg|iframe|select|button|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -189,12 +192,20 @@ def key_of(*parts: str) -> int:
 
 
 def read(pages: pd.Series) -> pd.DataFrame:
-    """Each page's layout and its text blocks outside asides."""
+    """Each page's layout and its text blocks outside asides.
+
+    A block's slot stands for its place in the wrapper and its text; a text that
+    a place repeats has a slot for each time.
+    """
     out = []
     for page in pages:
-        kept = main_blocks(blocks(page))
-        out.append((key_of(layout(kept)), [b.text for b in kept], [inside(b.path) > 0 for b in kept]))
-    return pd.DataFrame(out, columns=["layout", "texts", "inside"])
+        kept, times, slots = main_blocks(blocks(page)), Counter(), []
+        for b in kept:
+            slot = (*(p.partition(".")[0] for p in b.path), b.tag, b.text)
+            times[slot] += 1
+            slots.append(key_of(*slot, str(times[slot])))
+        out.append((key_of(layout(kept)), [b.text for b in kept], [inside(b.path) > 0 for b in kept], slots))
+    return pd.DataFrame(out, columns=["layout", "texts", "inside", "slots"])
 
 
 def host_of(url):
@@ -202,12 +213,33 @@ def host_of(url):
     return F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
+def sent(table: DataFrame) -> DataFrame:
+    """A stored table, to be sent to every task if it is small."""
+    return F.broadcast(table) if table.count() <= MOST_SENT else table
+
+
 def layouts(pages: DataFrame) -> DataFrame:
-    """What all pages (host, read) of each host and layout tell: whether article and main elements have most of the text."""
-    size = lambda texts: F.aggregate(texts, F.lit(0).cast("long"), lambda n, t: n + F.length(t))
-    marked = F.transform(F.filter(F.arrays_zip("read.texts", "read.inside"), lambda b: b["inside"]), lambda b: b["texts"])
-    return pages.select("host", "read.layout", size(F.col("read.texts")).alias("size"), size(marked).alias("marked")).groupBy("host", "layout").agg(
-        (2 * F.sum("marked") >= F.sum("size")).alias("only_marked"))
+    """What all pages (host, html, read) of each host and layout tell; copies of a page count once.
+
+    ``only_marked`` is whether article and main elements have most of the text.
+    ``fixed`` are the slots of the template's own text: those on nearly all pages,
+    if most of the text varies. Few pages, or ones that are nearly copies of each
+    other, don't tell a template's text from an article's.
+    """
+    seen = materialize(pages.select("host", F.xxhash64("html").alias("page"), "read.layout", F.arrays_zip(
+        F.col("read.slots").alias("slot"), F.transform("read.texts", lambda t: F.length(t)).alias("size"), F.col("read.inside").alias("inside")).alias("held"))
+        .dropDuplicates(["host", "page"]), "outlines")
+    size = lambda held: F.aggregate(held, F.lit(0).cast("long"), lambda n, b: n + b["size"])
+    whole = sent(materialize(seen.groupBy("host", "layout").agg(
+        F.count("*").alias("pages"), F.sum(size(F.col("held"))).alias("size"),
+        F.sum(size(F.filter("held", lambda b: b["inside"]))).alias("marked")), "layouts"))
+    often = seen.select("host", "layout", F.inline("held")).groupBy("host", "layout", "slot").agg(
+        F.count("*").alias("times"), F.sum("size").alias("fixed_size")).where(F.col("times") >= FEWEST_PAGES)
+    fixed = often.join(whole.select("host", "layout", "pages"), ["host", "layout"]).where(F.col("times") >= 0.9 * F.col("pages")).groupBy(
+        "host", "layout").agg(F.collect_list("slot").alias("fixed"), F.sum("fixed_size").alias("fixed_size"))
+    return whole.join(fixed, ["host", "layout"], "left").select(
+        "host", "layout", (2 * F.col("marked") >= F.col("size")).alias("only_marked"),
+        F.when(2 * F.col("fixed_size") < F.col("size"), F.col("fixed")).otherwise(F.array().cast("array<long>")).alias("fixed"))
 
 
 def extract(pages: DataFrame, page: str = "html", url: str = "url", carry: list[str] | None = None) -> DataFrame:
@@ -217,12 +249,14 @@ def extract(pages: DataFrame, page: str = "html", url: str = "url", carry: list[
     and ``text``: blocks in page order, joined by an empty line, or empty if
     there is none. Pages without a URL count as one host's.
     """
-    reader = F.pandas_udf(read, "layout long, texts array<string>, inside array<boolean>")
+    reader = F.pandas_udf(read, "layout long, texts array<string>, inside array<boolean>, slots array<long>")
     rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in carry or pages.columns)).alias("document"),
-                        F.coalesce(host_of(F.col(url)), F.lit("")).alias("host"), reader(page).alias("read"))
-    known = materialize(layouts(rows).withColumnsRenamed({"host": "known_host", "layout": "known_layout"}), "layouts")
-    if known.count() <= MOST_SENT:
-        known = F.broadcast(known)
-    kept = F.filter(F.arrays_zip("read.texts", "read.inside"), lambda b: b["inside"] | ~F.col("only_marked"))
-    return rows.join(known, (F.col("host") == F.col("known_host")) & (F.col("read.layout") == F.col("known_layout")), "left").select(
-        "document", F.array_join(F.transform(kept, lambda b: b["texts"]), "\n\n").alias("text"))
+                        F.coalesce(host_of(F.col(url)), F.lit("")).alias("host"), F.col(page).alias("html"), reader(page).alias("read"))
+    known = sent(materialize(layouts(rows).withColumnsRenamed({"host": "known_host", "layout": "known_layout"}), "wrappers"))
+    kept = F.filter(F.arrays_zip("read.texts", "read.inside", "read.slots"), lambda b: b["inside"] | ~F.col("only_marked"))
+    found = rows.join(known, (F.col("host") == F.col("known_host")) & (F.col("read.layout") == F.col("known_layout")), "left").select(
+        "document", kept.alias("kept"), "fixed").withColumn("own", F.transform("kept", lambda b: ~F.array_contains("fixed", b["slots"])))
+    # Fixed text between an article's own, such as a set heading, belongs to it. Both positions are 0 if all is fixed, and all stays.
+    first, last = F.array_position("own", True), F.size("own") + 1 - F.array_position(F.reverse("own"), True)
+    whole = F.filter("kept", lambda b, i: (i + 1 >= first) & (i + 1 <= last))
+    return found.select("document", F.array_join(F.transform(whole, lambda b: b["texts"]), "\n\n").alias("text"))

@@ -124,6 +124,13 @@ def test_a_rare_layout_of_a_large_host_keeps_its_articles(spark):
     assert found[5] == "Title 5\n\n" + ("long text 5 " * 30).strip()
 
 
+def test_text_of_the_template_is_dropped_and_near_copies_stay_whole(spark):
+    page = "<body><article><p class='x1'>Read us daily</p><h1>Title {0}</h1><p>" + "long text {0} " * 9 + "<p>Thank you</article>"
+    assert texts_of(spark, [page.format(i) for i in range(8)]) == [f"Title {i}\n\n" + (f"long text {i} " * 9).strip() for i in range(8)]
+    copies = ["<body><article><h1>Title</h1><p>" + "long text " * 9 + f"<p>{i}</article>" for i in range(8)]
+    assert texts_of(spark, copies) == ["Title\n\n" + ("long text " * 9).strip() + f"\n\n{i}" for i in range(8)]
+
+
 def test_wrapper_has_repeated_and_optional_groups():
     pages = [page_text.blocks("<h1>a</h1>" + "<p>b</p>" * n + ("<ul><li>c</ul>" if n == 3 else "")) for n in (2, 3)]
     shown = str(page_text.Group(tuple(page_text.infer(pages))))
