@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.llm import (byte_bpe, chat_format, decontamination, host_quality, language_id, page_text, secret_scan,
-                           simhash_groups, token_counts, toxicity)
+from courtline.llm import (byte_bpe, chat_format, decontamination, filter_audit, host_quality, language_id, page_text,
+                           secret_scan, simhash_groups, token_counts, toxicity, vector_search)
 from courtline.sources.tables import read_table
 
 
@@ -97,3 +97,22 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
 def formatted_chats(conversations: DataFrame) -> DataFrame:
     """Digests of conversations read back from their formatted text."""
     return chat_format.digests(chat_format.format_conversations(conversations))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes at each step of all 120 orders, per language.
+
+    A: short, B: repetitive, C: shouting, D: symbols, E: copies.
+    """
+    labels = read_table(spark, root, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    found = filter_audit.audit(read_table(spark, root, "documents"), filter_audit.text_filters(F.col("text")), labels, F.coalesce("lang", F.lit("")))
+    letters = F.array_join(F.transform("order", lambda i: F.substr(F.lit("ABCDE"), i + 1, F.lit(1))), "")
+    return found.select("part", letters.alias("filter_order"), "step", "kept", "removed", "redundant", "unique_fails",
+                        "good_lost", "toxic_lost", "shapley")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth embedding."""
+    vectors = read_table(spark, root, "embeddings")
+    found = vector_search.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("found").alias("vec_id"), "score")
