@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm import (byte_bpe, chat_format, decontamination, filter_audit, host_quality, language_id, page_text,
-                           secret_scan, simhash_groups, token_counts, toxicity, vector_search)
+                           ranked_search, secret_scan, simhash_groups, token_counts, toxicity, vector_search)
 from courtline.sources.tables import read_table
 
 
@@ -99,6 +99,12 @@ def formatted_chats(conversations: DataFrame) -> DataFrame:
     return chat_format.digests(chat_format.format_conversations(conversations))
 
 
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    found = ranked_search.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
+
+
 def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     """What each of five filters removes at each step of all 120 orders, per language.
 

@@ -10,10 +10,11 @@ from collections import Counter
 from itertools import permutations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from courtline.llm import filter_audit, vector_search
+from courtline.llm import filter_audit, ranked_search, vector_search
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -109,3 +110,65 @@ def test_share_of_a_length_in_some_dimensions():
     share = (turned[:, :16] ** 2).sum(axis=1) / (turned ** 2).sum(axis=1)
     assert (share > vector_search.beta_limit(16, 64, 0.05)).mean() == pytest.approx(0.05, abs=0.01)
     assert vector_search.beta_limit(64, 64, 0.05) == 1
+
+
+TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+
+def terms(text):
+    return TERM.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+
+def ranking(docs, items, best=10):
+    """Scores of all documents for all items, by the formula."""
+    counts = [(i, Counter(terms(t))) for i, t in docs]
+    n, words = sum(bool(c) for _, c in counts), sum(c.total() for _, c in counts)
+    holders = Counter(t for _, c in counts for t in c)
+    found = []
+    for item, text in items:
+        scores = []
+        for i, c in counts:
+            length = 25 + 75 * c.total() * n // words
+            score = sum(math.floor(1000 * math.log((2 * n + 2) / (2 * holders[t] + 1))) * (10**9 * c[t] // (1000 * c[t] + 8 * length))
+                        for t in terms(text) if c[t])
+            scores += [(-score, i)] * (score > 0 and i is not None)
+        found += [(item, rank, i, -s) for rank, (s, i) in enumerate(sorted(scores)[:best], 1)]
+    return sorted(found)
+
+
+def test_ranking_matches_scoring_every_document(spark, monkeypatch):
+    pick = random.Random(8)
+    word = lambda: f"w{min(int(pick.expovariate(0.004)), 3000)}"
+    texts = [" ".join(word() for _ in range(pick.choice([1, 5, 40, 200]))) for _ in range(600)]
+    texts += [texts[3]] * 30 + [None, "", " . ", "W1 w1-w1_W2 É é 漢字漢字 ½", " ".join(word() for _ in range(30000)), "w7 " * 5000]
+    docs = [(i, t) for i, t in enumerate(texts)] + [(None, texts[5]), (12, texts[9])]
+    items = [(i, " ".join(word() for _ in range(pick.choice([1, 30])))) for i in range(25)] + [
+        (50, None), (51, ""), (52, "unheard"), (53, texts[3]), (54, "é É 漢字漢字 w2 w2 w2"), (55, " ".join(texts[:20]))]
+    table = spark.createDataFrame([(*d, "mine", 1) for d in docs], "doc_id long, text string, item string, score long").repartition(4)
+    asked = spark.createDataFrame([(*i, 0) for i in items], "item_id long, text string, rank int")
+    want = ranking(docs, items)
+    for block_chars in (1 << 21, 2000):
+        assert sorted(map(tuple, ranked_search.search(table, asked, block_chars=block_chars).collect())) == want
+    monkeypatch.setattr(ranked_search, "MOST_SENT", 0)
+    assert sorted(map(tuple, ranked_search.search(table, asked, best=3).collect())) == ranking(docs, items, 3)
+    assert ranked_search.search(table.limit(0), asked).count() == 0 == ranked_search.search(table, asked.limit(0)).count()
+
+
+def test_bounds_are_never_below_the_scores():
+    pick = random.Random(2)
+    texts = [" ".join(f"t{int(pick.expovariate(0.05))}" for _ in range(pick.randint(1, 300))) for _ in range(80)]
+    rows = [r for part in ranked_search.index_part([pd.DataFrame({"id": range(80), "text": texts})]) for r in part.itertuples()]
+    known = sorted({t for text in texts for t in ranked_search.terms_of(text)})
+    weights, at = np.arange(len(known)) * 50, np.arange(len(known))
+    question = ranked_search.Question([0, 1], {t: i for i, t in enumerate(known)}, weights, 80, sum(len(t.split()) for t in texts),
+                                      at, np.array([0, len(at) // 2]), weights[at])
+    codes = np.array([ranked_search.Hashes()[t] for t in known], np.uint64)
+    seen, loose = 0, []
+    for block in rows:
+        if block.ids is not None:
+            for i, bounds in zip(block.ids, question.bounds(block, codes).T):
+                scores = question.scores(texts[i])
+                assert (bounds >= scores).all()
+                loose += [b / s for b, s in zip(bounds, scores) if s]
+                seen += 1
+    assert seen == 80 and np.median(loose) < 1.6
