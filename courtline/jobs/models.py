@@ -8,16 +8,16 @@ under the checkpoint folder and reloaded for scoring.
 
 from __future__ import annotations
 
-import os
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.ml import PipelineModel
 
 from courtline.functions.scalar import average_met
 from courtline.jobs.core import clean_fact
-from courtline.ml import forest, network, tuning
+from courtline.ml import bagged, forest, network, tuning
 from courtline.ml.data import KEYS, model_frame
 from courtline.operators.classification import threshold
 from courtline.operators.rolling import trailing_frame
@@ -25,7 +25,7 @@ from courtline.plans import modeling
 from courtline.plans.evaluation import compare_models as compare_table
 from courtline.plans.modeling import MODEL_FEATURES
 from courtline.session import checkpoint_dir, materialize, scratch_path
-from courtline.sources.files import append_log, write_table
+from courtline.sources.files import append_log, read_log, write_table
 
 PERIODS = (15, 30, 50, 60)
 REGRESSOR_LAYERS = [50, 50, 50, 50, 50, 20, 20, 10, 10, 5]
@@ -44,14 +44,7 @@ def modeling_table(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
 def materialize_windows(spark: SparkSession, root: str, periods=PERIODS, read_period: int = 30,
                         path: str | None = None) -> DataFrame:
     """Write one modelling table per period, partitioned by period; read one back."""
-    path = path or scratch_path(spark, "modeling")
-    clean = clean_fact(spark, root).checkpoint(eager=True)
-    tables = [modeling.modeling_table(clean, n) for n in periods]
-    union = tables[0]
-    for t in tables[1:]:
-        union = union.unionByName(t)
-    write_table(union, path, partition_by="rolling_period")
-    return spark.read.parquet(path).filter(F.col("rolling_period") == read_period)
+    return spark.read.parquet(period_tables(spark, root, periods, path)).filter(F.col("rolling_period") == read_period)
 
 
 def _fit_regressor(spark, root, n=30, trees=200, depth=5, min_split=2):
@@ -113,70 +106,81 @@ def default_log(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/search-log"
 
 
+def period_tables(spark: SparkSession, root: str, periods=PERIODS, path: str | None = None) -> str:
+    """One modelling table per period with a ``split`` column, stored side by side by ``rolling_period``.
+
+    The tables are built at the same time, as each has many small stages.
+    """
+    path = path or scratch_path(spark, "modeling")
+    clean = materialize(clean_fact(spark, root), "clean-fact")
+
+    def build(n: int) -> None:
+        write_table(model_frame(clean, n).drop("rolling_period"), f"{path}/rolling_period={n}", mode="error")
+
+    with ThreadPoolExecutor(len(periods)) as pool:
+        list(pool.map(build, periods))
+    return path
+
+
+def _train_rows(spark: SparkSession, tables: str, n: int) -> DataFrame:
+    return spark.read.parquet(tables).filter((F.col("rolling_period") == n) & (F.col("split") == "train"))
+
+
 def random_search_forest(spark: SparkSession, root: str, periods=PERIODS, n_iter: int = 9,
                          log_path: str | None = None) -> DataFrame:
-    """Random search of forest settings per period (regressor by R2, classifier by
-    accuracy), logged per run name, best candidate refitted per period.
+    """Random search of forest settings per period (regressor by R2, classifier by accuracy).
 
-    The cleaned fact is written once and each period's modelling table once;
-    both kinds of forest search the same folded train rows of a period.
+    The best candidate of each search is fitted again to all folds and stored; the
+    log has its folder in the column ``model``.
     """
-    log_path = log_path or default_log(spark)
     candidates = tuning.random_candidates(tuning.RANDOM_GRID, n_iter)
-    clean = materialize(clean_fact(spark, root), "clean-fact")
+    tables, models = period_tables(spark, root, periods), scratch_path(spark, "searched-forests")
     out = None
     for n in periods:
-        frame = model_frame(clean, n).checkpoint(eager=True)
         for kind in ("regressor", "classifier"):
-            folded = tuning.prepare(frame.filter(F.col("split") == "train"), kind)
+            folded = tuning.prepare(_train_rows(spark, tables, n), kind)
             rows = tuning.search(folded, kind, candidates)
-            res = tuning.results_frame(spark, rows, {"run": f"random_{kind}", "rolling_period": n})
-            best = max(rows, key=lambda r: r["mean_score"])
-            tuning.estimator(kind, best).fit(folded)
-            out = res if out is None else out.unionByName(res)
-    cols = ["run", "rolling_period", "candidate", "trees", "depth", "min_split", "mean_score", "std_score", "rank"]
-    result = materialize(out.select(*cols), "random-search")
+            best, path = max(rows, key=lambda r: r["mean_score"]), f"{models}/{kind}-{n}"
+            bagged.fit(folded, kind, MODEL_FEATURES, tuning.LABELS[kind], best, path)
+            found = tuning.results_frame(spark, rows, {"run": f"random_{kind}", "rolling_period": n}).withColumn(
+                "model", F.when(F.col("candidate") == best["candidate"], F.lit(path)))
+            out = found if out is None else out.unionByName(found)
+    result = materialize(out, "random-search")
     for run in ("random_regressor", "random_classifier"):
-        append_log(result.filter(F.col("run") == run).drop("run"), log_path, run)
-    return result
+        append_log(result.filter(F.col("run") == run), log_path or default_log(spark), run)
+    return result.select("run", "rolling_period", "candidate", "trees", "depth", "min_split", "mean_score", "std_score", "rank")
 
 
-def grid_search_forest(spark: SparkSession, root: str, n: int = 30, log_path: str | None = None) -> DataFrame:
-    """Grid search of forest regressor settings by 3-fold cross-validated R2."""
-    log_path = log_path or default_log(spark)
-    frame = _frame(spark, root, n)
-    folded = tuning.prepare(frame.filter(F.col("split") == "train"), "regressor")
-    rows = tuning.search(folded, "regressor", tuning.grid(tuning.REGRESSOR_GRID))
-    res = tuning.results_frame(spark, rows)
-    append_log(res.withColumn("rolling_period", F.lit(n)), log_path, "grid_regressor")
-    return res.select("trees", "depth", "min_split", "mean_score", "std_score", "rank")
-
-
-def sweep_rolling_period(spark: SparkSession, root: str, periods=PERIODS, path: str | None = None) -> DataFrame:
-    """Forest classifier grid search repeated per period, read from a
-    period-partitioned modelling table, stacked and logged."""
-    base = path or scratch_path(spark, "sweep")
-    clean = clean_fact(spark, root).checkpoint(eager=True)
-    cut = modeling.split_cut(clean.select("game_date"))
-    tables = [modeling.modeling_table(clean, n) for n in periods]
-    union = tables[0]
-    for t in tables[1:]:
-        union = union.unionByName(t)
-    table_path = os.path.join(base, "modeling")
-    write_table(union.withColumn("split", F.when(F.col("game_date") <= cut, "train").otherwise("test")),
-                table_path, partition_by="rolling_period")
-    out = None
+def grid_search_forest(spark: SparkSession, root: str, n: int = 30, log_path: str | None = None, tables: str | None = None) -> DataFrame:
+    """Grid search of forest regressor settings by 3-fold cross-validated R2, logged as run ``grid``."""
+    folded = tuning.prepare(_train_rows(spark, tables or period_tables(spark, root, [n]), n), "regressor")
+    found = tuning.results_frame(spark, tuning.search(folded, "regressor", tuning.grid(tuning.REGRESSOR_GRID)))
+    append_log(found.drop("candidate").withColumn("rolling_period", F.lit(n)), log_path or default_log(spark), "grid")
+    return found.select("trees", "depth", "min_split", "mean_score", "std_score", "rank")
+
+
+def sweep_rolling_period(spark: SparkSession, root: str, periods=PERIODS, log_path: str | None = None, tables: str | None = None) -> DataFrame:
+    """Forest classifier grid search repeated for each period, logged as run ``sweep``."""
+    tables, out = tables or period_tables(spark, root, periods), None
     for n in periods:
-        part = spark.read.parquet(table_path).filter(F.col("rolling_period") == n)
-        folded = tuning.prepare(part.filter(F.col("split") == "train"), "classifier")
-        rows = tuning.search(folded, "classifier", tuning.grid(tuning.CLASSIFIER_GRID))
-        res = tuning.results_frame(spark, rows, {"rolling_period": n})
-        out = res if out is None else out.unionByName(res)
+        rows = tuning.search(tuning.prepare(_train_rows(spark, tables, n), "classifier"), "classifier", tuning.grid(tuning.CLASSIFIER_GRID))
+        found = tuning.results_frame(spark, rows, {"rolling_period": n})
+        out = found if out is None else out.unionByName(found)
     result = out.select("rolling_period", "trees", "depth", "min_split", "mean_score", "std_score", "rank")
-    append_log(result, default_log(spark), "sweep_classifier")
+    append_log(result, log_path or default_log(spark), "sweep")
     return result
 
 
+def search_log_history(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
+    """The log of a grid search and a sweep over the rolling periods, ranked within each run and period."""
+    log_path, tables = log_path or scratch_path(spark, "search-log"), period_tables(spark, root)
+    grid_search_forest(spark, root, 30, log_path, tables)
+    sweep_rolling_period(spark, root, PERIODS, log_path, tables)
+    best_first = Window.partitionBy("run", "rolling_period").orderBy(F.desc("mean_score"))
+    return read_log(spark, log_path).withColumn("rank", F.rank().over(best_first)).select(
+        "run", "rolling_period", "trees", "depth", "min_split", "mean_score", "std_score", "rank")
+
+
 def _fit_network(spark, root, n, layers, output, loss, label, max_epochs=500):
     frame = _frame(spark, root, n)
     train = frame.filter(F.col("split") == "train")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,11 +55,24 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.options(**CSV, multiLine=True, lineSep="\n").schema(schema).csv(path).distinct()
 
 
-def append_log(df: DataFrame, path: str, run: str) -> DataFrame:
-    """Append rows to a log table partitioned by run name, with the time of logging.
+def append_log(df: DataFrame, path: str, run: str, run_id: str | None = None) -> DataFrame:
+    """Append a run's rows to a log table, partitioned by run name.
 
-    Earlier rows stay, also those of the same run name.
+    Earlier rows stay, also those of the same run name. An append that is repeated,
+    because it isn't known whether it went through, names the same ``run_id`` again;
+    :func:`read_log` then counts the run once.
     """
-    out = df.withColumn("run", F.lit(run)).withColumn("logged_at", F.current_timestamp())
+    out = df.withColumns({"run": F.lit(run), "run_id": F.lit(run_id or uuid.uuid4().hex), "append_id": F.lit(uuid.uuid4().hex),
+                          "logged_at": F.lit(datetime.now(timezone.utc))})
     out.write.mode("append").partitionBy("run").parquet(path)
     return out
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all runs in a log table: of each run, those of its first append.
+
+    Runs may have columns of their own, which are NULL for the others.
+    """
+    log = spark.read.option("mergeSchema", True).parquet(path)
+    first = log.groupBy("run_id").agg(F.min_by("append_id", F.struct("logged_at", "append_id")).alias("append_id"))
+    return log.join(first, ["run_id", "append_id"], "left_semi").drop("append_id")
