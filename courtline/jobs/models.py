@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +18,7 @@ from pyspark.ml import PipelineModel
 
 from courtline.functions.scalar import average_met
 from courtline.jobs.core import clean_fact
-from courtline.ml import bagged, forest, network, tuning
+from courtline.ml import bagged, forest, network, stacked, tuning
 from courtline.ml.data import KEYS, model_frame
 from courtline.operators.classification import threshold
 from courtline.operators.rolling import trailing_frame
@@ -28,11 +29,15 @@ from courtline.session import checkpoint_dir, materialize, scratch_path
 from courtline.sources.files import append_log, read_log, write_table
 
 PERIODS = (15, 30, 50, 60)
+NETWORK_PERIODS = (15, 30, 60, 82)
 REGRESSOR_LAYERS = [50, 50, 50, 50, 50, 20, 20, 10, 10, 5]
 CLASSIFIER_LAYERS = [50, 50, 10, 5, 5]
 
 
-def _frame(spark: SparkSession, root: str, n: int) -> DataFrame:
+def _frame(spark: SparkSession, root: str, n: int, tables: str | None = None) -> DataFrame:
+    """The period's modelling table with its split, from ``tables`` if it is stored there."""
+    if tables:
+        return spark.read.parquet(tables).filter(F.col("rolling_period") == n)
     return model_frame(clean_fact(spark, root), n).checkpoint(eager=True)
 
 
@@ -47,8 +52,8 @@ def materialize_windows(spark: SparkSession, root: str, periods=PERIODS, read_pe
     return spark.read.parquet(period_tables(spark, root, periods, path)).filter(F.col("rolling_period") == read_period)
 
 
-def _fit_regressor(spark, root, n=30, trees=200, depth=5, min_split=2):
-    frame = _frame(spark, root, n)
+def _fit_regressor(spark, root, n=30, trees=200, depth=5, min_split=2, tables=None):
+    frame = _frame(spark, root, n, tables)
     train = forest.with_double_label(frame.filter(F.col("split") == "train"), "fpts_normed")
     model = forest.regressor(trees, depth, min_split).fit(train)
     path = scratch_path(spark, "forest-regressor")
@@ -56,9 +61,9 @@ def _fit_regressor(spark, root, n=30, trees=200, depth=5, min_split=2):
     return frame, model, path
 
 
-def train_forest_regressor(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
+def train_forest_regressor(spark: SparkSession, root: str, n: int = 30, tables: str | None = None) -> DataFrame:
     """Forest regressor of root fantasy points; test rows scored by the reloaded model."""
-    frame, _, path = _fit_regressor(spark, root, n)
+    frame, _, path = _fit_regressor(spark, root, n, tables=tables)
     test = frame.filter(F.col("split") == "test")
     return forest.score_regressor(PipelineModel.load(path), test, ["player_id", "game_date"])
 
@@ -69,8 +74,8 @@ def forest_feature_importance(spark: SparkSession, root: str, n: int = 30) -> Da
     return spark.createDataFrame(forest.feature_importance(model), "feature string, importance double")
 
 
-def _fit_classifier(spark, root, n=60, trees=50, depth=10, min_split=3):
-    frame = _frame(spark, root, n)
+def _fit_classifier(spark, root, n=60, trees=50, depth=10, min_split=3, tables=None):
+    frame = _frame(spark, root, n, tables)
     train = forest.with_double_label(frame.filter(F.col("split") == "train"), "fpts_avg_met")
     model = forest.classifier(trees, depth, min_split).fit(train)
     path = scratch_path(spark, "forest-classifier")
@@ -78,9 +83,9 @@ def _fit_classifier(spark, root, n=60, trees=50, depth=10, min_split=3):
     return frame, model, path
 
 
-def train_forest_classifier(spark: SparkSession, root: str, n: int = 60) -> DataFrame:
+def train_forest_classifier(spark: SparkSession, root: str, n: int = 60, tables: str | None = None) -> DataFrame:
     """Forest classifier of meeting the rolling average; test rows scored by the reloaded model."""
-    frame, _, path = _fit_classifier(spark, root, n)
+    frame, _, path = _fit_classifier(spark, root, n, tables=tables)
     test = frame.filter(F.col("split") == "test")
     return forest.score_classifier(PipelineModel.load(path), test, ["player_id", "game_date"])
 
@@ -171,6 +176,36 @@ def sweep_rolling_period(spark: SparkSession, root: str, periods=PERIODS, log_pa
     return result
 
 
+def random_search_network(spark: SparkSession, root: str, periods=NETWORK_PERIODS, settings: int = 15,
+                          log_path: str | None = None) -> DataFrame:
+    """Random search of small neural regressors per period, by R2 over the folds.
+
+    The best setting of each period is fitted again to all folds and stored; the log
+    has its folder in the column ``model``.
+    """
+    tables, models = period_tables(spark, root, periods), scratch_path(spark, "searched-networks")
+    frames = {n: tuning.prepare(_train_rows(spark, tables, n), "regressor") for n in periods}
+    drawn = stacked.draw(periods, settings)
+    nets = [stacked.Net(n, **setting, fold=fold) for n in periods for setting in drawn[n] for fold in range(3)]
+    fitted = stacked.fit_all(frames, nets, MODEL_FEATURES, "fpts_normed")
+    scores = {}
+    for n in periods:
+        scores |= stacked.scores(frames[n], {k: v for k, v in fitted.items() if k.period == n}, MODEL_FEATURES, "fpts_normed")
+    rows, best = [], []
+    for n in periods:
+        own = [(setting, np.array([scores[stacked.Net(n, **setting, fold=fold)] for fold in range(3)])) for setting in drawn[n]]
+        best.append(stacked.Net(n, **max(own, key=lambda x: x[1].mean())[0], fold=-1))
+        rows += [(n, *setting.values(), float(s.mean()), float(s.std()), f"{models}/{n}" if best[-1][1:4] == tuple(setting.values()) else None)
+                 for setting, s in own]
+    for net, result in stacked.fit_all(frames, best, MODEL_FEATURES, "fpts_normed").items():
+        network.save(spark, result, f"{models}/{net.period}")
+    found = spark.createDataFrame(rows, "rolling_period int, layers string, activation string, learning_rate double, "
+                                        "mean_score double, std_score double, model string")
+    found = found.withColumn("rank", F.rank().over(Window.partitionBy("rolling_period").orderBy(F.desc("mean_score"))))
+    append_log(found, log_path or default_log(spark), "random_network")
+    return found.drop("model")
+
+
 def search_log_history(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
     """The log of a grid search and a sweep over the rolling periods, ranked within each run and period."""
     log_path, tables = log_path or scratch_path(spark, "search-log"), period_tables(spark, root)
@@ -181,8 +216,8 @@ def search_log_history(spark: SparkSession, root: str, log_path: str | None = No
         "run", "rolling_period", "trees", "depth", "min_split", "mean_score", "std_score", "rank")
 
 
-def _fit_network(spark, root, n, layers, output, loss, label, max_epochs=500):
-    frame = _frame(spark, root, n)
+def _fit_network(spark, root, n, layers, output, loss, label, max_epochs=500, tables=None):
+    frame = _frame(spark, root, n, tables)
     train = frame.filter(F.col("split") == "train")
     arch = network.Architecture(inputs=len(MODEL_FEATURES), hidden=list(layers), output_activation=output, loss=loss)
     result = network.fit(spark, train, arch, MODEL_FEATURES, label, max_epochs=max_epochs)
@@ -191,22 +226,24 @@ def _fit_network(spark, root, n, layers, output, loss, label, max_epochs=500):
     return frame, result, path
 
 
-def train_mlp_regressor(spark: SparkSession, root: str, n: int = 15, max_epochs: int = 500) -> DataFrame:
+def train_mlp_regressor(spark: SparkSession, root: str, n: int = 15, max_epochs: int = 500,
+                        tables: str | None = None) -> DataFrame:
     """Dense ReLU network regressor of root fantasy points; reloaded and scored on test rows."""
-    frame, _, path = _fit_network(spark, root, n, REGRESSOR_LAYERS, "relu", "mse", "fpts_normed", max_epochs)
+    frame, _, path = _fit_network(spark, root, n, REGRESSOR_LAYERS, "relu", "mse", "fpts_normed", max_epochs, tables)
     test = frame.filter(F.col("split") == "test")
     scored = network.score(spark, network.load(spark, path), test, MODEL_FEATURES,
                            ["player_id", "game_date", "fpts_normed"])
     return scored.withColumnRenamed("output", "prediction")
 
 
-def _mlp_classifier(spark, root, n=50, max_epochs=500):
-    return _fit_network(spark, root, n, CLASSIFIER_LAYERS, "sigmoid", "bce", "fpts_avg_met", max_epochs)
+def _mlp_classifier(spark, root, n=50, max_epochs=500, tables=None):
+    return _fit_network(spark, root, n, CLASSIFIER_LAYERS, "sigmoid", "bce", "fpts_avg_met", max_epochs, tables)
 
 
-def train_mlp_classifier(spark: SparkSession, root: str, n: int = 50, max_epochs: int = 500) -> DataFrame:
+def train_mlp_classifier(spark: SparkSession, root: str, n: int = 50, max_epochs: int = 500,
+                         tables: str | None = None) -> DataFrame:
     """Dense network classifier of meeting the rolling average; reloaded and scored on test rows."""
-    frame, _, path = _mlp_classifier(spark, root, n, max_epochs)
+    frame, _, path = _mlp_classifier(spark, root, n, max_epochs, tables)
     test = frame.filter(F.col("split") == "test")
     scored = network.score(spark, network.load(spark, path), test, MODEL_FEATURES,
                            ["player_id", "game_date", "fpts_avg_met"])
@@ -228,22 +265,22 @@ def training_history(spark: SparkSession, root: str, n: int = 50, max_epochs: in
 
 
 def compare_models(spark: SparkSession, root: str, max_epochs: int = 500) -> DataFrame:
-    """Metric by model for the four models, each against the label of its own period."""
-    clean = clean_fact(spark, root)
+    """Metric by model for the four models, each against the label of its own period.
+
+    The models are fitted at the same time, from tables that are built once.
+    """
+    clean, tables = clean_fact(spark, root), period_tables(spark, root)
     means = {f"mean_{n}": F.avg("fpts").over(trailing_frame("player_id", n, lagged=True)).alias(f"mean_{n}")
              for n in PERIODS}
     base = clean.select(*KEYS, "fpts", *means.values())
     base = base.withColumns({f"met_{n}": average_met("fpts", f"mean_{n}") for n in PERIODS})
-    rf_r = train_forest_regressor(spark, root, 30).select("player_id", "game_date",
-                                                           F.col("prediction").alias("_rf_r"))
-    rf_c = train_forest_classifier(spark, root, 60).select("player_id", "game_date",
-                                                            F.col("prediction").alias("rf_class"))
-    nn_r = train_mlp_regressor(spark, root, 15, max_epochs).select("player_id", "game_date",
-                                                                   F.col("prediction").alias("_nn_r"))
-    nn_c = train_mlp_classifier(spark, root, 50, max_epochs).select("player_id", "game_date",
-                                                                    F.col("prediction").alias("nn_class"))
+    fits = {"_nn_r": (train_mlp_regressor, 15, max_epochs), "nn_class": (train_mlp_classifier, 50, max_epochs),
+            "_rf_r": (train_forest_regressor, 30), "rf_class": (train_forest_classifier, 60)}
+    with ThreadPoolExecutor(len(fits)) as pool:
+        parts = list(pool.map(lambda name: fits[name][0](spark, root, *fits[name][1:], tables=tables).select(
+            "player_id", "game_date", F.col("prediction").alias(name)), fits))
     aligned = base
-    for part in (rf_r, rf_c, nn_r, nn_c):
+    for part in parts:
         aligned = aligned.join(part, ["player_id", "game_date"], "left")
     aligned = aligned.withColumns({
         "rf_regress": F.when(F.col("_rf_r").isNotNull(), average_met(F.col("_rf_r") * F.col("_rf_r"), "mean_30")),
