@@ -9,6 +9,8 @@ under the checkpoint folder and reloaded for scoring.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from operator import and_
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,11 +24,14 @@ from courtline.ml import bagged, forest, network, stacked, tuning
 from courtline.ml.data import KEYS, model_frame
 from courtline.operators.classification import threshold
 from courtline.operators.rolling import trailing_frame
-from courtline.plans import modeling
+from courtline.plans import forecast, modeling
 from courtline.plans.evaluation import compare_models as compare_table
+from courtline.plans.ingest import latest_stored_date
 from courtline.plans.modeling import MODEL_FEATURES
 from courtline.session import checkpoint_dir, materialize, scratch_path
+from courtline.sources.feed import read_pages
 from courtline.sources.files import append_log, read_log, write_table
+from courtline.sources.tables import LeagueTables, table_path
 
 PERIODS = (15, 30, 50, 60)
 NETWORK_PERIODS = (15, 30, 60, 82)
@@ -98,6 +103,26 @@ def score_saved_model(spark: SparkSession, root: str, model_path: str | None = N
     return forest.score_classifier(PipelineModel.load(model_path), table, ["player_id", "game_date"], label=None)
 
 
+def forecast_new_games(spark: SparkSession, root: str, model_path: str | None = None, n: int = 30) -> DataFrame:
+    """Score the player games that arrived through the feed after the last stored one.
+
+    The saved forest regressor (fitted on stored games only, if none is named)
+    forecasts fantasy points beside what the players then did.
+    """
+    if model_path is None:
+        _, _, model_path = _fit_regressor(spark, root, n)
+    t = LeagueTables(spark, root)
+    clean = materialize(forecast.merged_fact(t.box_lines, t.box_games, t.roster_players, read_pages(spark, table_path(root, "api_pages"))), "merged-fact")
+    since = F.lit(spark.range(1).select(latest_stored_date(t.box_lines, t.box_games)).first()[0])
+    rows = forecast.new_game_features(clean, n, since)
+    whole = reduce(and_, (F.col(c).isNotNull() for c in MODEL_FEATURES))
+    # The model takes no NULLs; rows with one get a prediction that is dropped again.
+    scored = PipelineModel.load(model_path).transform(rows.withColumn("_whole", whole).fillna(0.0, MODEL_FEATURES))
+    return scored.withColumn("prediction", F.when(F.col("_whole"), F.col("prediction") * F.col("prediction"))).select(
+        "player_id", "game_date", "fpts", "player_fpts_mean", "prediction",
+        average_met("prediction", "player_fpts_mean").alias("predicted_met"))
+
+
 def cross_validate_forest(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
     """Three contiguous folds of the train rows: size and R2 of a forest fitted on the others."""
     frame = _frame(spark, root, n)
