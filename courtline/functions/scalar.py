@@ -29,10 +29,13 @@ def fantasy_points(prefix: str = "") -> Column:
     return total
 
 
+WHITE_SPACE = " \t\n\v\f\r\u0085\u00a0\u2028\u2029"
+
+
 def coerce_minutes(c="min") -> Column:
     """Minutes as sent (text) to a number; anything that is not a decimal
     number (clock form, blank, NULL, NaN, Infinity, DNP) becomes 0."""
-    text = F.trim(col(c).cast("string"))
+    text = F.btrim(col(c).cast("string"), F.lit(WHITE_SPACE))
     number = F.when(text.rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$"), text)
     return F.coalesce(number.try_cast("double"), F.lit(0.0))
 

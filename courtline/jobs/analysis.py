@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.jobs.core import clean_fact, shared_fact
+from courtline.jobs.core import FORM_COLUMNS, TEAM_COLUMNS, clean_fact, shared_fact
 from courtline.operators import moments
 from courtline.operators.ordered import rank_quantiles
 from courtline.plans import players, profiles, quality, reports, teams
+from courtline.schema import COUNTS
 from courtline.sources.tables import LeagueTables
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -46,7 +47,7 @@ def overtime_games(spark: SparkSession, root: str) -> DataFrame:
 
 def season_box_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per side, season, team, position and game: the summed 15 counts."""
-    return profiles.season_box_totals(shared_fact(spark, root))
+    return profiles.season_box_totals(shared_fact(spark, root, "game_id", "game_season", *TEAM_COLUMNS, *COUNTS))
 
 
 def season_defense_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -76,12 +77,12 @@ def position_value_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_fpts(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, deviation, extremes and linear quartiles of fantasy points."""
-    return moments.describe(shared_fact(spark, root), "fpts")
+    return moments.describe(shared_fact(spark, root, "fpts"), "fpts")
 
 
 def midpoint_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Exact quartiles of fantasy points by the midpoint rule."""
-    return rank_quantiles(shared_fact(spark, root), "fpts", QUARTILES, rule="midpoint")
+    return rank_quantiles(shared_fact(spark, root, "fpts"), "fpts", QUARTILES, rule="midpoint")
 
 
 def approx_fpts_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -94,7 +95,7 @@ def approx_fpts_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def skew_profile(spark: SparkSession, root: str) -> DataFrame:
     """Skewness of fantasy points raw, square-rooted and cube-rooted."""
-    clean = shared_fact(spark, root).select("fpts").filter(F.col("fpts").isNotNull())
+    clean = shared_fact(spark, root, "fpts").filter(F.col("fpts").isNotNull())
     raw = moments.skewness(clean, "fpts", "raw")
     pos = clean.filter(F.col("fpts") >= 0)
     sq = moments.skewness(pos.select(F.sqrt("fpts").alias("fpts")), "fpts", "sqrt")
@@ -111,17 +112,17 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def fpts_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Fantasy points in 20 equal-width bins."""
-    return moments.histogram(shared_fact(spark, root), "fpts", 20)
+    return moments.histogram(shared_fact(spark, root, "fpts"), "fpts", 20)
 
 
 def fpts_density(spark: SparkSession, root: str) -> DataFrame:
     """Gaussian kernel density of fantasy points on a 50-point grid."""
-    return moments.gaussian_density(shared_fact(spark, root), "fpts", 50)
+    return moments.gaussian_density(shared_fact(spark, root, "fpts"), "fpts", 50)
 
 
 def fpts_box_summary(spark: SparkSession, root: str) -> DataFrame:
     """Box-plot figures of fantasy points per position."""
-    return moments.box_summary(shared_fact(spark, root), "fpts", "player_position")
+    return moments.box_summary(shared_fact(spark, root, "player_position", "fpts"), "fpts", "player_position")
 
 
 def linear_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -137,17 +138,17 @@ def opponent_daily_series(spark: SparkSession, root: str) -> DataFrame:
 
 def trim_outliers(spark: SparkSession, root: str, k: float = 1.5) -> DataFrame:
     """Player games without high-side fantasy-point outliers."""
-    return reports.trim_outliers(shared_fact(spark, root).select("player_id", "game_date", "fpts"), "fpts", k)
+    return reports.trim_outliers(shared_fact(spark, root, "player_id", "game_date", "fpts"), "fpts", k)
 
 
 def root_scaled_targets(spark: SparkSession, root: str) -> DataFrame:
     """Root-transformed, min-max scaled fantasy points, points and minutes."""
-    return reports.root_scaled_targets(shared_fact(spark, root))
+    return reports.root_scaled_targets(shared_fact(spark, root, "player_id", "game_date", "min", "pts", "fpts"))
 
 
 def standard_scale_minutes(spark: SparkSession, root: str) -> DataFrame:
     """Global z-score of minutes, sample and population."""
-    return reports.standard_scale_minutes(shared_fact(spark, root))
+    return reports.standard_scale_minutes(shared_fact(spark, root, "player_id", "game_date", "min"))
 
 
 def one_hot_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -164,7 +165,7 @@ def search_players(spark: SparkSession, root: str, pattern: str = "ko", surname:
 def season_high_games(spark: SparkSession, root: str) -> DataFrame:
     """Per season, the player games that reached the season's top points."""
     t = LeagueTables(spark, root)
-    return reports.season_high_games(shared_fact(spark, root), t.roster_players)
+    return reports.season_high_games(shared_fact(spark, root, "game_season", "player_id", "game_date", "pts"), t.roster_players)
 
 
 def daily_defense_rank(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
@@ -181,13 +182,14 @@ def opponent_matchup_report(spark: SparkSession, root: str, as_of: str = "2024-0
                             n: int = 15) -> DataFrame:
     """As of a date, points recently allowed by each team to each position, ranked."""
     t = LeagueTables(spark, root)
-    defense = teams.position_rolling_defense(clean_fact(spark, root), n, ["pts"])
+    played = clean_fact(spark, root).filter(F.col("game_date") <= F.lit(as_of).cast("date"))
+    defense = teams.position_rolling_defense(played, n, ["pts"])
     return reports.opponent_matchup_report(defense, t.league_teams, as_of)
 
 
 def matchup_differences(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
     """Actual minus expected fantasy points; team strength minus opponent allowance."""
-    clean = shared_fact(spark, root)
+    clean = shared_fact(spark, root, *FORM_COLUMNS, "pts")
     return reports.matchup_differences(players.player_rolling_form(clean, n),
                                        teams.team_rolling_offense(clean, n),
                                        teams.team_rolling_defense(clean, n))
@@ -195,4 +197,4 @@ def matchup_differences(spark: SparkSession, root: str, n: int = 15) -> DataFram
 
 def position_baseline_zscores(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
     """Same-day z-score of each player's rolling mean among position peers."""
-    return reports.position_baseline_zscores(players.player_rolling_form(shared_fact(spark, root), n))
+    return reports.position_baseline_zscores(players.player_rolling_form(shared_fact(spark, root, *FORM_COLUMNS), n))

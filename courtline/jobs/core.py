@@ -11,6 +11,9 @@ from courtline.sources.tables import LeagueTables
 
 DEFAULT_PERIOD = 15
 DEFAULT_STATS = ["pts", "fpts"]
+#: What totals by team and position, and a player's form, are computed from.
+TEAM_COLUMNS = ["team_id", "opponent_team_id", "player_position", "game_date"]
+FORM_COLUMNS = [*TEAM_COLUMNS, "player_id", "min", "fpts"]
 
 
 def clean_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -74,26 +77,27 @@ def position_rolling_defense(spark: SparkSession, root: str, n: int = DEFAULT_PE
 
 def team_game_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per team and date, summed points scored and conceded."""
-    return teams.team_game_totals(shared_fact(spark, root))
+    return teams.team_game_totals(shared_fact(spark, root, "team_id", "opponent_team_id", "game_date", "pts", "fpts"))
 
 
 def position_game_totals(spark: SparkSession, root: str) -> DataFrame:
     """The position grid: points scored by and conceded to each position."""
-    grid = teams.position_grid(shared_fact(spark, root), ["pts"])
+    grid = teams.position_grid(shared_fact(spark, root, *TEAM_COLUMNS, "pts"), ["pts"])
     return grid.select("team_id", "game_date", "player_position", "pos_pts", "opp_pos_pts")
 
 
 def league_team_baseline(spark: SparkSession, root: str, n: int = DEFAULT_PERIOD,
                          stats=None) -> DataFrame:
     """Per position and date, league mean and deviation of teams' lagged rolling figures."""
-    return league.league_team_baseline(shared_fact(spark, root), n, stats or DEFAULT_STATS)
+    stats = stats or DEFAULT_STATS
+    return league.league_team_baseline(shared_fact(spark, root, *TEAM_COLUMNS, *stats), n, stats)
 
 
 def league_player_baseline(spark: SparkSession, root: str, n: int = DEFAULT_PERIOD,
                            stats=None) -> DataFrame:
     """Per position and date, league mean and deviation of players' lagged rolling figures."""
     stats = stats or DEFAULT_STATS
-    rows = players.player_rolling(shared_fact(spark, root), n, stats)
+    rows = players.player_rolling(shared_fact(spark, root, "player_id", "player_position", "game_date", "min", *stats), n, stats)
     return league.league_player_baseline(rows, stats)
 
 
@@ -129,9 +133,9 @@ def write_features_by_stat(spark: SparkSession, root: str, n: int = DEFAULT_PERI
     return spark.read.parquet(path)
 
 
-def shared_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned fact written once and read back, for jobs that make
+def shared_fact(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The named columns of the cleaned fact written once and read back, for jobs that make
     several passes over it (global moments, fences, quantile ranges, both
     sides of a game): each pass then scans a columnar copy instead of
     re-running the deduplicating shuffles of the stored lines."""
-    return materialize(clean_fact(spark, root), "clean-fact")
+    return materialize(clean_fact(spark, root).select(*columns), "clean-fact")

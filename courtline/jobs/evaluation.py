@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.jobs.core import clean_fact, shared_fact
+from courtline.jobs.core import FORM_COLUMNS, shared_fact
 from courtline.session import materialize
 from courtline.operators.classification import binary_metrics as _binary, classification_report as _report
 from courtline.operators.ordered import rank_auc
@@ -14,12 +14,12 @@ from courtline.plans import evaluation, modeling, players
 
 def baseline_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Test games with the player's rolling means over 15, 30, 50 and 60 games."""
-    return evaluation.baseline_predictions(shared_fact(spark, root))
+    return evaluation.baseline_predictions(shared_fact(spark, root, "game_date", "player_id", "opponent_team_id", "fpts"))
 
 
 def temporal_split(spark: SparkSession, root: str, since: str = "2022-01-01", frac: float = 0.7) -> DataFrame:
     """Train/test label per player game by date."""
-    form = players.player_rolling_form(shared_fact(spark, root), 15)
+    form = players.player_rolling_form(shared_fact(spark, root, *FORM_COLUMNS), 15)
     return modeling.temporal_split(form.select("player_id", "game_date"), since, frac)
 
 

@@ -2,10 +2,10 @@
 
 Exact quantiles and rank sums need, for each distinct value, how many rows
 come before it. Values are first counted (partial aggregation collapses
-repeats map-side), then split into ranges whose bounds come from an
-approximate quantile sketch of the distinct values, so each range is a
-partition of its own. Per-range totals give each range's offset; a running
-sum inside each range plus that offset gives every value's exact position.
+repeats map-side). However many rows there are, most columns have few enough
+distinct values to be numbered in one go. More of them are dealt out by ranges,
+whose number follows from the count: per-range totals give each range's offset, and
+a running sum inside each range plus that offset gives every value's exact position.
 """
 
 from __future__ import annotations
@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-RANGES = 64
+from courtline.session import materialize
+
+#: Distinct values that one task puts in order.
+PER_RANGE = 1_000_000
 
 
 def _list(x):
@@ -30,25 +33,22 @@ def value_counts(df: DataFrame, value: str, group=None, weights: dict | None = N
     return df.filter(F.col(value).isNotNull()).groupBy(*group, value).agg(*aggs)
 
 
-def with_rows_before(vals: DataFrame, value: str, cols, group=None, ranges: int = RANGES) -> DataFrame:
+def with_rows_before(vals: DataFrame, value: str, cols, group=None, per_range: int = PER_RANGE) -> DataFrame:
     """For distinct values per group, add ``{c}_before``: the sum of ``c``
     over the group's smaller values, for each column in ``cols``."""
     group = _list(group)
-    probs = [i / ranges for i in range(1, ranges)]
-    bounds = vals.groupBy(*group).agg(F.percentile_approx(value, probs, 10000).alias("_bounds"))
-    keyed = vals.join(bounds, group, "inner") if group else \
-        vals.withColumn("_bounds", bounds.select("_bounds").scalar())
-    keyed = keyed.withColumn("_range", F.size(F.filter("_bounds", lambda b: b < F.col(value)))) \
-        .drop("_bounds")
-    totals = keyed.groupBy(*group, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    vals = materialize(vals, "value-counts")
+    ranges = -(-vals.count() // per_range)
+    before = lambda keys: Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    if ranges <= 1:
+        return vals.withColumns({f"{c}_before": F.coalesce(F.sum(c).over(before(group)), F.lit(0)) for c in cols})
+    ranged = materialize(vals.repartitionByRange(ranges, *group, value).withColumn("_range", F.spark_partition_id()), "value-ranges")
+    totals = ranged.groupBy(*group, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
     tw = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group, "_range",
                             *[F.coalesce(F.sum(f"_t_{c}").over(tw), F.lit(0)).alias(f"_o_{c}") for c in cols])
-    iw = Window.partitionBy(*group, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    joined = keyed.join(offsets, [*group, "_range"], "inner")
-    return joined.select(
-        *[c for c in keyed.columns if c != "_range"],
-        *[(F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(iw), F.lit(0))).alias(f"{c}_before") for c in cols])
+    return ranged.join(offsets, [*group, "_range"], "inner").select(
+        *vals.columns, *[(F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(before([*group, "_range"])), F.lit(0))).alias(f"{c}_before") for c in cols])
 
 
 def rank_quantiles(df: DataFrame, value: str, ps, group=None, rule: str = "midpoint") -> DataFrame:

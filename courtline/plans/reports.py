@@ -45,7 +45,8 @@ def opponent_matchup_report(defense: DataFrame, teams: DataFrame, as_of: str,
 def season_high_games(clean: DataFrame, players: DataFrame) -> DataFrame:
     """All player games that reached their season's maximum points."""
     tops = clean.groupBy("game_season").agg(F.max("pts").alias("_top"))
-    hits = clean.join(tops, "game_season", "inner").filter(F.col("pts") == F.col("_top"))
+    # One row a season.
+    hits = clean.join(F.broadcast(tops), "game_season", "inner").filter(F.col("pts") == F.col("_top"))
     names = players.select("player_id", "first_name", "last_name")
     return hits.join(names, "player_id", "left").select(
         "game_season", "player_id", "game_date", "first_name", "last_name", "pts")
@@ -85,7 +86,8 @@ def position_baseline_zscores(form: DataFrame) -> DataFrame:
     same-position players of that date."""
     peers = form.groupBy("player_position", "game_date").agg(
         F.avg("player_fpts_mean").alias("peer_mean"), F.stddev_samp("player_fpts_mean").alias("peer_std"))
-    joined = form.join(peers, ["player_position", "game_date"], "inner")
+    # One row a position and date, so the calendar bounds it.
+    joined = form.join(F.broadcast(peers), ["player_position", "game_date"], "inner")
     return joined.select("player_id", "game_date", "player_position", "peer_mean", "peer_std",
                          zscore("player_fpts_mean", "peer_mean", "peer_std").alias("fpts_mean_z"))
 

@@ -12,12 +12,13 @@ from tests.worked_example import tables
 
 def test_incremental_load_keeps_what_the_target_holds(spark, data_dir, tmp_path):
     target = str(tmp_path / "lines")
-    first = feed.incremental_load_lines(spark, data_dir, target, ids_per_part=1000)
+    first = feed.incremental_load_lines(spark, data_dir, target, rows_per_part=500)
     rows = sorted(first.collect())
+    assert 5 <= spark.read.parquet(target).select("id_range").distinct().count() <= 20
     # A record that only the stored table knows, made up for the test.
     own = first.orderBy("id").limit(1).withColumn("id", F.lit(-5000).cast("long")).withColumn("id_range", F.lit(-5).cast("long"))
     own.write.mode("append").partitionBy("id_range").parquet(target)
-    again = sorted(feed.incremental_load_lines(spark, data_dir, target, ids_per_part=1000).collect())
+    again = sorted(feed.incremental_load_lines(spark, data_dir, target).collect())
     assert again[0].id == -5000 and again[1:] == rows
 
 
