@@ -27,20 +27,23 @@ PART_BYTES = 1 << 12
 
 def learn_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
                        texts: int = 300, text_bytes: int = 400) -> dict[str, bytes]:
-    """A dictionary for each language from up to ``texts`` of its texts, ``text_bytes`` of each.
+    """A dictionary for each language from up to ``texts`` of its texts, ``text_bytes`` characters of each.
 
-    Only rows with a language and a text with a letter are used. The driver
-    receives ``texts * text_bytes`` characters per language at most. Languages
-    come in the order of their frequency, commonest first.
+    They come from a place in the text that its hash chooses, as many texts open with
+    the same lines, and count once where texts are copies. Only rows with a language
+    and a text with a letter are used. The driver receives ``texts * text_bytes``
+    characters per language at most. Languages come in the order of their frequency,
+    commonest first.
     """
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
-        F.col(lang).alias("lang"), F.col(key).alias("key"), F.substring(text, 1, text_bytes).alias("start"))
+        F.col(lang).alias("lang"), F.col(key).alias("key"),
+        F.substr(F.col(text), F.pmod(F.xxhash64(text), F.greatest(F.length(text) - text_bytes + 1, F.lit(1))).cast("int") + 1, F.lit(text_bytes)).alias("part"))
     found: dict[str, list[str]] = {}
     for row in labelled.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang")).count().orderBy(F.desc("count"), "lang").collect():
         found[row["lang"]] = []
-    for row in hashed_sample(usable, "key", texts, "lang").orderBy("lang", "key", "start").collect():
-        found[row["lang"]].append(row["start"])
-    return {name: letters(" ".join(starts)).encode() for name, starts in found.items() if starts}
+    for row in hashed_sample(usable, "key", texts, "lang").orderBy("lang", "key", "part").collect():
+        found[row["lang"]].append(row["part"])
+    return {name: letters(" ".join(dict.fromkeys(parts))).encode() for name, parts in found.items() if parts}
 
 
 def letters(text: str) -> str:
@@ -64,9 +67,11 @@ class Classifier:
 
     def classify(self, text: str | None, margin: float) -> tuple[str, float, bool]:
         """(language, score, rejected) of one text."""
-        words = letters(text or "").strip()
-        if not words or not self.coders:
+        text = text or ""
+        # Numbers such as ½ and Ⅷ are left in words, but don't make one.
+        if not self.coders or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, True
+        words = letters(text).strip()
         (best, _, name), *others = self.sizes(words.encode("utf-8", "replace"))
         if not others:
             return name, 1.0, False

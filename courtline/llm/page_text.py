@@ -15,7 +15,6 @@ import html
 import re
 from collections import Counter
 from difflib import SequenceMatcher
-from functools import cache, lru_cache
 from hashlib import blake2b
 from itertools import groupby
 from typing import NamedTuple
@@ -26,14 +25,15 @@ from pyspark.sql import functions as F
 
 from courtline.session import materialize
 
-#: Up to so many layouts, what is known of them is sent to every task; more are joined by a shuffle.
+#: Up to so many layouts and slots, what is known of them is sent to every task; more are joined by a shuffle.
 MOST_SENT = 100_000
-#: A layout with fewer different pages doesn't tell its template's text from its articles'.
-FEWEST_PAGES = 5
+#: One page alone doesn't tell its template's text from its own.
+FEWEST_PAGES = 2
 
+# Elements whose content is no text of the page; then tags. A quote in a tag opens a value only after "=".
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head|svg|iframe|select|button|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|iframe|select|button|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][\w:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)>|<[!?][^>]*>", re.S | re.I)
 #: Elements within a line of text.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
              "sub sup time tt u var wbr br".split())
@@ -45,30 +45,60 @@ SECTIONS = set("body nav header footer aside article main section div form".spli
 ASIDE = set("nav footer aside form menu dialog header".split())
 #: Elements that are no asides whatever their class.
 PAGE_WIDE = set("html body main".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|menu|nav\w*|sidebar|comments?|footer|header|"
-    r"popup|modal|newsletter|subscribe|share|sharing|social|related|breadcrumbs?)(?=$|[\s_-])", re.I)
+NAMES = "header|ads?|advert\\w*|sponsor\\w*|promo\\w*|banner|cookies?|consent|notices?|menu|nav\\w*|sidebar|comments?|footer|" \
+        "popup|modal|newsletter|subscribe|share|sharing|social|related|breadcrumbs?"
+ASIDE_NAMES, ASIDE_IN_ARTICLES = (re.compile(rf"(?:^|[\s_-])(?:{names})(?=$|[\s_-])", re.I) for names in (NAMES, NAMES.partition("|")[2]))
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+class Element:
+    """An element that holds text, with keys for the elements around it, so that no path is walked again and again."""
+
+    def __init__(self, at: int, name: str, names: str, parent: Element | None):
+        self.at, self.name, self.names, self.parent = at, name, names, parent
+        above = parent.inside if parent else False
+        self.inside = above or name in ("article", "main")
+        self.path = key_of(str(parent.path if parent else 0), name)
+        self.section = parent.section if parent else 0
+        if name in SECTIONS and not above:
+            self.section = key_of(str(self.section), name)
+        self.size, self.headed, self.aside = 0, False, False
+
+    def is_named_aside(self) -> bool:
+        """By its element or its class names; the header of an article is a part of it."""
+        above = bool(self.parent and self.parent.inside)
+        names = ASIDE_IN_ARTICLES if above else ASIDE_NAMES
+        return self.name in ASIDE and not (above and self.name == "header") or self.name not in PAGE_WIDE and bool(
+            self.names and names.search(self.names))
+
+
 class Block(NamedTuple):
-    """Text between block tags, with the elements that hold it."""
+    """Text between block tags, with the element that holds it."""
 
-    path: tuple[str, ...]
+    holder: Element | None
     tag: str
     text: str
 
+    @property
+    def path(self) -> tuple[str, ...]:
+        names, at = [], self.holder
+        while at:
+            names.append(at.name)
+            at = at.parent
+        return tuple(reversed(names))
+
 
 def blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order; references are decoded and white space is made single."""
     out: list[Block] = []
-    path: list[str] = []
+    holder: Element | None = None
+    opened, made = Counter(), 0
     tag, parts, at = "", [], 0
 
     def end() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append(Block(tuple(path), tag, text))
+            out.append(Block(holder, tag, text))
         parts.clear()
 
     page = page or ""
@@ -82,45 +112,47 @@ def blocks(page: str | None) -> list[Block]:
         end()
         tag = "" if found[2] else name
         if name in HOLDERS:
-            names = " ".join("".join(m) for m in NAMED.findall(found[4]))
             if not found[2]:
-                path.append(f"{name}.{names}" if names else name)
-            elif any(p.partition(".")[0] == name for p in path):
-                while path.pop().partition(".")[0] != name:
-                    pass
+                made += 1
+                holder = Element(made, name, " ".join("".join(m) for m in NAMED.findall(found[4])), holder)
+                opened[name] += 1
+            elif opened[name]:
+                while True:
+                    left, holder = holder, holder.parent
+                    opened[left.name] -= 1
+                    if left.name == name:
+                        break
     parts.append(page[at:])
     end()
     return out
 
 
-@lru_cache(1 << 14)
-def is_aside(part: str) -> bool:
-    name, _, names = part.partition(".")
-    return name in ASIDE or name not in PAGE_WIDE and bool(names and ASIDE_NAMES.search(names))
-
-
 def main_blocks(page: list[Block]) -> list[Block]:
     """The blocks outside menus, notices and the like.
 
     A form or a telling class name doesn't make an aside of an element that holds
     nearly all of the page's text, or most of it with the main heading.
     """
-    size, headed = Counter(), set()
+    elements: dict[int, Element] = {}
     for b in page:
-        held = [b.path[:i] for i in range(1, len(b.path) + 1)]
-        size.update(dict.fromkeys(held, len(b.text)))
-        headed.update(held if b.tag == "h1" else ())
+        if b.holder:
+            b.holder.size += len(b.text)
+            b.holder.headed |= b.tag == "h1"
+        at = b.holder
+        while at and at.at not in elements:
+            elements[at.at] = at
+            at = at.parent
+    outer_first = [elements[at] for at in sorted(elements)]
+    for e in reversed(outer_first):
+        if e.parent:
+            e.parent.size += e.size
+            e.parent.headed |= e.headed
     total = sum(len(b.text) for b in page)
-
-    @cache
-    def aside(path: tuple[str, ...]) -> bool:
-        if not path:
-            return False
-        wide = size[path] >= 0.9 * total or path in headed and size[path] >= 0.5 * total
-        named = is_aside(path[-1]) and not (wide and path[-1].partition(".")[0] not in ASIDE - {"form"})
-        return named or aside(path[:-1])
-
-    return [b for b in page if not aside(b.path)]
+    for e in outer_first:
+        wide = e.size >= 0.9 * total or e.headed and e.size >= 0.5 * total
+        named = e.is_named_aside() and not (wide and e.name not in ASIDE - {"form"})
+        e.aside = named or bool(e.parent and e.parent.aside)
+    return [b for b in page if not (b.holder and b.holder.aside)]
 
 
 class Group(NamedTuple):
@@ -176,15 +208,10 @@ def infer(pages: list[list[Block]]) -> list[Group]:
     return wrapper or []
 
 
-def inside(path: tuple[str, ...]) -> int:
-    """How much of a path leads to an article or main element, that included; 0 without one."""
-    return next((i for i, p in enumerate(path, 1) if p.partition(".")[0] in ("article", "main")), 0)
-
-
 def layout(page: list[Block]) -> str:
     """The wrapper of a page's sections; what an article is made of doesn't count."""
-    paths = (tuple(n for p in b.path[:inside(b.path) or None] if (n := p.partition(".")[0]) in SECTIONS) for b in page)
-    return str(Group(tuple(infer([[Block(path, "", "") for path, _ in groupby(paths)]]))))
+    sections = (str(b.holder.section) if b.holder else "" for b in page)
+    return str(Group(tuple(fold([Group((((), section),)) for section, _ in groupby(sections)]))))
 
 
 def key_of(*parts: str) -> int:
@@ -201,10 +228,10 @@ def read(pages: pd.Series) -> pd.DataFrame:
     for page in pages:
         kept, times, slots = main_blocks(blocks(page)), Counter(), []
         for b in kept:
-            slot = (*(p.partition(".")[0] for p in b.path), b.tag, b.text)
+            slot = (str(b.holder.path if b.holder else 0), b.tag, b.text)
             times[slot] += 1
             slots.append(key_of(*slot, str(times[slot])))
-        out.append((key_of(layout(kept)), [b.text for b in kept], [inside(b.path) > 0 for b in kept], slots))
+        out.append((key_of(layout(kept)), [b.text for b in kept], [bool(b.holder and b.holder.inside) for b in kept], slots))
     return pd.DataFrame(out, columns=["layout", "texts", "inside", "slots"])
 
 
@@ -214,19 +241,20 @@ def host_of(url):
 
 
 def sent(table: DataFrame) -> DataFrame:
-    """A stored table, to be sent to every task if it is small."""
-    return F.broadcast(table) if table.count() <= MOST_SENT else table
+    """A stored table, to be sent to every task if it is small, its arrays counted by their length."""
+    size = F.lit(1) + (F.size("fixed") if "fixed" in table.columns else 0)
+    return F.broadcast(table) if (table.agg(F.sum(size)).first()[0] or 0) <= MOST_SENT else table
 
 
 def layouts(pages: DataFrame) -> DataFrame:
-    """What all pages (host, html, read) of each host and layout tell; copies of a page count once.
+    """What all pages (host, page, read) of each host and layout tell; copies of a page count once.
 
     ``only_marked`` is whether article and main elements have most of the text.
     ``fixed`` are the slots of the template's own text: those on nearly all pages,
     if most of the text varies. Few pages, or ones that are nearly copies of each
     other, don't tell a template's text from an article's.
     """
-    seen = materialize(pages.select("host", F.xxhash64("html").alias("page"), "read.layout", F.arrays_zip(
+    seen = materialize(pages.select("host", "page", "read.layout", F.arrays_zip(
         F.col("read.slots").alias("slot"), F.transform("read.texts", lambda t: F.length(t)).alias("size"), F.col("read.inside").alias("inside")).alias("held"))
         .dropDuplicates(["host", "page"]), "outlines")
     size = lambda held: F.aggregate(held, F.lit(0).cast("long"), lambda n, b: n + b["size"])
@@ -250,13 +278,13 @@ def extract(pages: DataFrame, page: str = "html", url: str = "url", carry: list[
     there is none. Pages without a URL count as one host's.
     """
     reader = F.pandas_udf(read, "layout long, texts array<string>, inside array<boolean>, slots array<long>")
-    rows = pages.select(F.struct(*(F.col(f"`{c}`") for c in carry or pages.columns)).alias("document"),
-                        F.coalesce(host_of(F.col(url)), F.lit("")).alias("host"), F.col(page).alias("html"), reader(page).alias("read"))
+    rows = materialize(pages.select(F.struct(*(F.col(f"`{c}`") for c in carry or pages.columns)).alias("document"),
+                        F.coalesce(host_of(F.col(url)), F.lit("")).alias("host"), F.xxhash64(page).alias("page"), reader(page).alias("read")), "read-pages")
     known = sent(materialize(layouts(rows).withColumnsRenamed({"host": "known_host", "layout": "known_layout"}), "wrappers"))
     kept = F.filter(F.arrays_zip("read.texts", "read.inside", "read.slots"), lambda b: b["inside"] | ~F.col("only_marked"))
     found = rows.join(known, (F.col("host") == F.col("known_host")) & (F.col("read.layout") == F.col("known_layout")), "left").select(
-        "document", kept.alias("kept"), "fixed").withColumn("own", F.transform("kept", lambda b: ~F.array_contains("fixed", b["slots"])))
-    # Fixed text between an article's own, such as a set heading, belongs to it. Both positions are 0 if all is fixed, and all stays.
+        "document", kept.alias("kept"), "fixed").withColumn("own", F.transform("kept", lambda b: b["inside"] | ~F.array_contains("fixed", b["slots"])))
+    # Text within articles stays, also if it is the same on all pages. Fixed text between an article's own, such as a set heading, belongs to it. Both positions are 0 if all is fixed, and all stays.
     first, last = F.array_position("own", True), F.size("own") + 1 - F.array_position(F.reverse("own"), True)
     whole = F.filter("kept", lambda b, i: (i + 1 >= first) & (i + 1 <= last))
     return found.select("document", F.array_join(F.transform(whole, lambda b: b["texts"]), "\n\n").alias("text"))

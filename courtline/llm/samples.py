@@ -16,12 +16,3 @@ def hashed_sample(rows: DataFrame, key: str, size: int, group: str | None = None
     window = Window.partitionBy(group if group else F.lit(0)).orderBy(*order)
     return rows.withColumn("sample_rank", F.row_number().over(window)).where(F.col("sample_rank") <= size).drop("sample_rank")
 
-
-def hashed_share(rows: DataFrame, key: str, size: int, count: int) -> DataFrame:
-    """About ``size`` of ``count`` rows, or all if there are no more, chosen by the key's hash.
-
-    Nothing is sorted or moved: each row is chosen by itself.
-    """
-    if count <= size:
-        return rows
-    return rows.where(F.pmod(F.xxhash64(F.col(key), F.lit("share")), F.lit(1 << 31)) < int(size / count * (1 << 31)))

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtline.llm.samples import hashed_sample
+from courtline.operators.sampling import hashed_share
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -102,7 +102,7 @@ def train(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, positive: n
 
 def fit(docs: DataFrame, toxic: DataFrame, prior: float, text: str = "text", key: str = "doc_id",
         most_toxic: int = 4000, most_unlabelled: int = 12000, width: int = 8192) -> Model:
-    """A model from samples of at most ``most_toxic`` and ``most_unlabelled`` texts.
+    """A model from samples of about ``most_toxic`` and ``most_unlabelled`` texts at most.
 
     ``docs`` are unlabelled and stand for all texts, toxic ones included;
     ``toxic`` names known ones by their key. Keys are sampled first, so that only
@@ -112,8 +112,10 @@ def fit(docs: DataFrame, toxic: DataFrame, prior: float, text: str = "text", key
     Without toxic texts, or features, every text gets the prior as its score.
     """
     prior = min(max(prior, 1e-4), 0.5)
-    keys = [hashed_sample(rows.where(F.col(key).isNotNull()).select(F.col(key).alias("key")), "key", most).withColumn("toxic", F.lit(side))
-            for rows, most, side in ((toxic, most_toxic, True), (docs, most_unlabelled, False))]
+    keys = []
+    for rows, most, side in ((toxic, most_toxic, True), (docs, most_unlabelled, False)):
+        own = rows.where(F.col(key).isNotNull()).select(F.col(key).alias("key"))
+        keys.append(hashed_share(own, "key", most, own.count()).withColumn("toxic", F.lit(side)))
     sample = (docs.select(F.col(key).alias("known"), F.col(text).alias("text"))
               .join(F.broadcast(keys[0].unionByName(keys[1])), F.col("known") == F.col("key"))
               .select("toxic", "text").repartition(F.xxhash64("text")).persist())

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,7 +59,7 @@ def test_languages_of_held_out_texts(spark):
     found = table.where("doc_id >= 60 and lang is not null").select("lang", language_id.identify(F.col("text"), known).alias("f")).collect()
     assert all(r.lang == r.f.lang and 0 <= r.f.score <= 1 for r in found)
     classifier = language_id.Classifier(known)
-    assert [classifier.classify(t, 0.01)[0] for t in (None, "", "12 !")] == ["und"] * 3
+    assert [classifier.classify(t, 0.01)[0] for t in (None, "", "12 !", "½ ²", "② 3", "Ⅷ")] == ["und"] * 6
     assert language_id.learn_dictionaries(table.limit(0)) == {}
 
 
@@ -124,13 +125,37 @@ def test_a_rare_layout_of_a_large_host_keeps_its_articles(spark):
     assert found[5] == "Title 5\n\n" + ("long text 5 " * 30).strip()
 
 
-def test_text_of_the_template_is_dropped_and_near_copies_stay_whole(spark):
-    page = "<body><article><p class='x1'>Read us daily</p><h1>Title {0}</h1><p>" + "long text {0} " * 9 + "<p>Thank you</article>"
+def test_text_of_the_template_is_dropped_around_articles_only(spark):
+    page = "<body><article><p>Weekly report</p><h1>Title {0}</h1><p>" + "long text {0} " * 9 + "<p>By the editors</article>"
+    assert texts_of(spark, [page.format(i) for i in range(8)]) == [
+        f"Weekly report\n\nTitle {i}\n\n{(f'long text {i} ' * 9).strip()}\n\nBy the editors" for i in range(8)]
+    page = "<body><div><p class='x1'>Read us daily</p><h1>Title {0}</h1><p>" + "long text {0} " * 9 + "<p>Thank you</div>"
     assert texts_of(spark, [page.format(i) for i in range(8)]) == [f"Title {i}\n\n" + (f"long text {i} " * 9).strip() for i in range(8)]
     copies = ["<body><article><h1>Title</h1><p>" + "long text " * 9 + f"<p>{i}</article>" for i in range(8)]
     assert texts_of(spark, copies) == ["Title\n\n" + ("long text " * 9).strip() + f"\n\n{i}" for i in range(8)]
 
 
+def test_nothing_of_an_article_is_lost_to_odd_markup(spark):
+    body = "<p>" + "long text " * 9
+    text = ("long text " * 9).strip()
+    pages = {
+        f"<html><head><title>no</title><meta charset=utf-8><body><article>{body}</article>": text,
+        f"<title>no</title><article>{body}</article>": text,
+        f"<article><header><h1>Title</h1></header>{body}</article>": f"Title\n\n{text}",
+        f"<article><div class='post-header'><h1>Title</h1></div>{body}</article><header>no</header>": f"Title\n\n{text}",
+        f"<article><p title=it's>Don't stop</p><p title='a > b' lang=\"en>\">Go{body}</article>": f"Don't stop\n\nGo\n\n{text}",
+    }
+    for page, want in pages.items():
+        assert texts_of(spark, [page]) == [want]
+
+
+def test_deeply_nested_pages_take_little_time():
+    import time
+    began = time.process_time()
+    found = page_text.read(pd.Series(["<div>a" * 20_000 + "</div>" * 20_000, "<div>" * 20_000 + "b", "<p a=\"" * 3000]))
+    assert [len(t) for t in found["texts"]] == [20_000, 1, 1] and time.process_time() - began < 5
+
+
 def test_wrapper_has_repeated_and_optional_groups():
     pages = [page_text.blocks("<h1>a</h1>" + "<p>b</p>" * n + ("<ul><li>c</ul>" if n == 3 else "")) for n in (2, 3)]
     shown = str(page_text.Group(tuple(page_text.infer(pages))))
