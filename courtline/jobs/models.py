@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.ml import PipelineModel
 
 from courtline.functions.scalar import average_met
+from courtline.jobs import core
 from courtline.jobs.core import clean_fact
 from courtline.ml import bagged, forest, network, stacked, tuning
 from courtline.ml.data import KEYS, model_frame
@@ -123,6 +124,36 @@ def forecast_new_games(spark: SparkSession, root: str, model_path: str | None =
         average_met("prediction", "player_fpts_mean").alias("predicted_met"))
 
 
+PREGAME_FEATURES = ["opponent_team_opp_pos_fpts_pg", "player_fpts_mean", "player_avg_min"]
+
+
+def backtest_pregame_forecast(spark: SparkSession, root: str, n: int = 30, since: str = "2023-10-01") -> DataFrame:
+    """Replay the months from ``since`` on: forecast each one's games with a forest fitted on all earlier games.
+
+    Only what is known before a game goes into its forecast, so this shows what the
+    model is worth in use. Months are fitted side by side.
+    """
+    table = core.standardize_features(spark, root, n, ["fpts"]).dropna(subset=["fpts", *PREGAME_FEATURES]).select(
+        "player_id", "game_date", F.trunc("game_date", "month").alias("month"), "fpts", "fpts_normed", *PREGAME_FEATURES)
+    table = materialize(table, "pregame-rows")
+    months = [r["month"] for r in table.filter(F.col("month") >= F.lit(since).cast("date")).select("month").distinct().orderBy("month").collect()]
+    path = scratch_path(spark, "pregame-forecasts")
+
+    def replay(month) -> None:
+        earlier = table.filter(F.col("month") < F.lit(month))
+        if earlier.isEmpty():
+            return
+        model = forest.regressor(200, 5, 2, features=PREGAME_FEATURES).fit(earlier)
+        scored = model.transform(table.filter(F.col("month") == F.lit(month)))
+        write_table(scored.select("player_id", "game_date", "month", "fpts", (F.col("prediction") * F.col("prediction")).alias("prediction")),
+                    f"{path}/{month}", mode="error")
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(replay, months))
+    schema = "player_id long, game_date date, month date, fpts double, prediction double"
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path) if months else spark.createDataFrame([], schema)
+
+
 def cross_validate_forest(spark: SparkSession, root: str, n: int = 30) -> DataFrame:
     """Three contiguous folds of the train rows: size and R2 of a forest fitted on the others."""
     frame = _frame(spark, root, n)
