@@ -9,7 +9,10 @@ from courtline.jobs.core import FORM_COLUMNS, TEAM_COLUMNS, clean_fact, shared_f
 from courtline.operators import moments
 from courtline.operators.ordered import rank_quantiles
 from courtline.plans import players, profiles, quality, reports, teams
-from courtline.schema import COUNTS
+from courtline.plans.cleaning import latest_records
+from courtline.schema import BOX_LINES, COUNTS
+from courtline.session import scratch_path
+from courtline.sources.files import read_stored, write_table
 from courtline.sources.tables import LeagueTables
 
 QUARTILES = [0.25, 0.5, 0.75]
@@ -40,6 +43,22 @@ def table_extents(spark: SparkSession, root: str) -> DataFrame:
     return quality.table_extents(t.box_lines, t.box_games)
 
 
+def quarantine_faulty_lines(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Set faulty stat records aside, and tell which rules of a box score each one breaks.
+
+    The latest version of each record goes, as it is, either to the table
+    ``faulty=true`` or to ``faulty=false`` in the new folder ``base``; both are written
+    in one pass. The faulty ones are then read back and listed, one row per rule broken.
+    """
+    t = LeagueTables(spark, root)
+    base = base or scratch_path(spark, "checked-lines")
+    checked = quality.broken_rules(latest_records(t.box_lines), t.box_games, t.roster_players)
+    write_table(checked.withColumn("faulty", F.size("broken") > 0).drop("broken"), base, "error", "faulty")
+    faulty = read_stored(spark, f"{base.rstrip('/')}/faulty=true", BOX_LINES)
+    return quality.broken_rules(faulty, t.box_games, t.roster_players) \
+        .select("id", F.explode("broken").alias("rule"), "game_id", "player_id", "team_id")
+
+
 def overtime_games(spark: SparkSession, root: str) -> DataFrame:
     """Stored games that went to overtime."""
     return quality.overtime_games(LeagueTables(spark, root).box_games)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtline.plans import cleaning, features, league, players, teams
+from courtline.plans import cleaning, features, identity, league, players, teams
 from courtline.session import materialize, scratch_path
 from courtline.sources.files import write_table
 from courtline.sources.tables import LeagueTables
@@ -44,6 +44,15 @@ def impute_positions(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.impute_positions(LeagueTables(spark, root).roster_players)
 
 
+def merge_player_ids(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Find players registered under several ids, and write the stat lines under one id each to a new folder."""
+    t = LeagueTables(spark, root)
+    days = materialize(identity.records_per_day(t.box_lines, t.box_games), "player-days")
+    ids = materialize(identity.main_ids(t.roster_players, days), "player-ids")
+    write_table(identity.under_main_ids(t.box_lines, ids), path or scratch_path(spark, "merged-players"), mode="error")
+    return ids
+
+
 def player_rolling_form(spark: SparkSession, root: str, n: int = DEFAULT_PERIOD) -> DataFrame:
     """Fantasy-point mean, per-36 rate and minutes over the previous n games."""
     return players.player_rolling_form(clean_fact(spark, root), n)

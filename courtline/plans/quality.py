@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.scalar import blank_to_null
 from courtline.plans.cleaning import distinct_games, flag_preseason_games, impute_positions
+from courtline.schema import COUNTS
 
 
 def incomplete_games(lines: DataFrame, games: DataFrame) -> DataFrame:
@@ -77,3 +78,27 @@ def overtime_games(games: DataFrame) -> DataFrame:
     """Distinct stored games that went past four periods."""
     return distinct_games(games).filter(F.col("game_period") > 4).select(
         "game_id", "game_date", "game_period", (F.col("game_period") - 4).alias("overtimes"))
+
+
+def broken_rules(records: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
+    """Each record with ``broken``, the names of the box-score rules that it breaks.
+
+    A comparison with a NULL breaks no rule, and neither do minutes, since players
+    who didn't play have records too.
+    """
+    c = {name: F.col(name) for name in COUNTS}
+    home, visitor = F.col("_game.game_home_team_id"), F.col("_game.game_visitor_team_id")
+    rules = {
+        "missing_count": F.array_contains(F.array(*(x.isNull() for x in c.values())), True),
+        "negative_count": F.least(*c.values()) < 0,
+        "made_over_attempted": (c["fgm"] > c["fga"]) | (c["ftm"] > c["fta"]) | (c["fg3m"] > c["fg3a"]),
+        "rebounds": c["reb"] != c["oreb"] + c["dreb"],
+        "points": c["pts"] != 2 * c["fgm"] + c["fg3m"] + c["ftm"],
+        "unknown_game": F.col("_game").isNull(),
+        "unknown_player": F.col("_known").isNull(),
+        "foreign_team": (F.col("team_id") != home) & (F.col("team_id") != visitor),
+    }
+    known_games = distinct_games(games).select("game_id", F.struct("game_home_team_id", "game_visitor_team_id").alias("_game"))
+    known_players = players.select("player_id").distinct().withColumn("_known", F.lit(True))
+    joined = records.join(known_games, "game_id", "left").join(known_players, "player_id", "left")
+    return joined.select(*records.columns, F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items()))).alias("broken"))
