@@ -13,6 +13,7 @@ no key. Everything runs as Spark expressions; no Python runs on the rows.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -45,6 +46,8 @@ MORE_RULES = (
     Rule("github", r"ghp_[A-Za-z0-9]+", 40),
 )
 BREAK = "\0"
+#: Characters of the blocks that a text is cut into before parts of it are taken out.
+BLOCK = 4096
 
 
 def _spellings(nodes) -> set[str]:
@@ -97,6 +100,17 @@ def candidates(postings: DataFrame, rules: dict[str, list[list[str]]]) -> DataFr
     return held.select("text_key", F.array_compact(F.array(*kinds)).alias("kinds")).where(F.size("kinds") > 0)
 
 
+def merged_up_to(items: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each item merged with all items before it; ``merge(earlier, item)`` is associative.
+
+    Each pass doubles how far back an item reaches, so that n items take n log n
+    steps. Adding them to an array one by one would copy it every time.
+    """
+    steps = F.array(*(F.lit(1 << k) for k in range(31)))
+    return F.aggregate(steps, items, lambda a, step: F.when(F.size(a) <= step, a).otherwise(
+        F.transform(a, lambda x, i: F.when(i < step, x).otherwise(merge(F.get(a, i - step), x)))))
+
+
 def spans_of(rule: Rule, order: int, text: Column) -> Column:
     """Array of (start, order, kind, end) of a rule's matches, leftmost first, in code points.
 
@@ -110,15 +124,14 @@ def spans_of(rule: Rule, order: int, text: Column) -> Column:
     whole = F.transform(F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1)), lambda x: F.length(x))
     value = F.transform(F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(rule.group + 1)), lambda x: F.length(x))
     none = F.array().cast("array<struct<start:int,order:int,kind:string,end:int>>")
-    steps = F.arrays_zip(F.slice(gaps, 1, F.size(whole)).alias("gap"), whole.alias("whole"), value.alias("value"))
-    walked = F.aggregate(
-        steps, F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda s, x: F.struct(
-            (s["at"] + x["gap"] + x["whole"]).alias("at"),
-            F.when(x["value"] >= rule.least, F.concat(s["spans"], F.array(F.struct(
-                (s["at"] + x["gap"]).alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"),
-                (s["at"] + x["gap"] + x["whole"]).alias("end"))))).otherwise(s["spans"]).alias("spans")))
-    return F.when(text.rlike(pattern), walked["spans"]).otherwise(none)
+    # The last gap has no match.
+    matches = F.filter(F.arrays_zip(gaps.alias("gap"), whole.alias("whole"), value.alias("value")), lambda x: x["whole"].isNotNull())
+    placed = merged_up_to(
+        F.transform(matches, lambda x: F.struct((x["gap"] + x["whole"]).alias("end"), x["whole"].alias("whole"), x["value"].alias("value"))),
+        lambda earlier, x: F.struct((earlier["end"] + x["end"]).alias("end"), x["whole"].alias("whole"), x["value"].alias("value")))
+    spans = F.transform(F.filter(placed, lambda x: x["value"] >= rule.least), lambda x: F.struct(
+        (x["end"] - x["whole"]).alias("start"), F.lit(order).alias("order"), F.lit(rule.kind).alias("kind"), x["end"].alias("end")))
+    return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
 def scan(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES, text: str = "text",
@@ -156,13 +169,21 @@ def masked(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = BASE_R
 
     Overlapping secrets become one mask.
     """
-    found = scan(docs, rules, text)
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    walked = F.aggregate("spans", state, lambda s, x: F.struct(
-        F.greatest(s["at"], x["end"]).alias("at"),
-        F.when(x["start"] >= s["at"], F.concat(s["parts"], F.array(
-            F.substring(F.col("body"), s["at"] + 1, x["start"] - s["at"]), F.lit(mask)))).otherwise(s["parts"]).alias("parts")))
-    clean = found.withColumn("walked", F.when(F.size("spans") > 0, walked))
-    new = F.when(F.col("walked").isNull(), F.col(f"document.`{text}`")).otherwise(
-        F.concat(F.array_join("walked.parts", ""), F.substring(F.col("body"), F.col("walked.at") + 1, F.length("body"))))
-    return clean.select(*(new.alias(c) if c == text else F.col(f"document.`{c}`").alias(c) for c in docs.columns))
+    found = scan(docs, rules, text).withColumn(
+        "blocks", F.when(F.size("spans") > 0, F.regexp_extract_all("body", F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))))
+
+    def cut(start: Column, end: Column) -> Column:
+        # From the blocks that hold it: a substring of the whole text is looked for from the text's start.
+        first = F.floor(start / BLOCK).cast("int")
+        held = F.slice("blocks", first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+        return F.substring(F.array_join(held, ""), start - first * BLOCK + 1, end - start)
+
+    # ``before`` and ``reach``: the furthest end of the spans before this one, and with it.
+    placed = merged_up_to(
+        F.transform("spans", lambda x: F.struct(x["start"].alias("start"), F.lit(0).alias("before"), x["end"].alias("reach"))),
+        lambda earlier, x: F.struct(x["start"].alias("start"), F.greatest(earlier["reach"], x["before"]).alias("before"),
+                                    F.greatest(earlier["reach"], x["reach"]).alias("reach")))
+    parts = F.transform(F.filter(placed, lambda x: x["start"] >= x["before"]), lambda x: F.concat(cut(x["before"], x["start"]), F.lit(mask)))
+    last = F.array_max(F.transform("spans", lambda x: x["end"]))
+    new = F.when(F.size("spans") > 0, F.concat(F.array_join(parts, ""), cut(last, F.length("body")))).otherwise(F.col(f"document.`{text}`"))
+    return found.select(*(new.alias(c) if c == text else F.col(f"document.`{c}`").alias(c) for c in docs.columns))
