@@ -6,9 +6,9 @@ at most ``distance`` bits, and groups are the connected components of the links.
 
 All links are found without comparing everything with everything:
 
-1. Fingerprints are cut into ``distance + 1`` segments. Two linked ones agree on
-   one segment at least, so each fingerprint is compared within the groups that
-   share one of its segments.
+1. Fingerprints are cut into ``distance + 2`` segments. Two linked ones agree on
+   two segments at least, so each fingerprint is compared within the groups that
+   share a pair of its segments.
 2. Where fingerprints crowd together, a vantage-point tree divides the groups
    into shards: at each node, those within a cut of the vantage point go one
    way and the others the other way. By the triangle bound, a fingerprint whose
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,8 @@ BITS = 64
 BLOCK = 1 << 15
 #: A group up to this size is compared directly.
 DIRECT = 1024
+#: Groups up to this size are looked through for links together.
+SMALL = 32
 
 
 def fingerprint(text: str | None, words: int = 4) -> int:
@@ -152,6 +155,19 @@ def _links_in(points: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, n
         yield points[at][members], points[at][firsts]
 
 
+def _may_link(points: np.ndarray, starts: np.ndarray, ends: np.ndarray, distance: int) -> np.ndarray:
+    """Which groups of points hold a link; true for all large groups."""
+    found = ends - starts > SMALL
+    group = np.repeat(np.arange(len(starts)), ends - starts)
+    at = np.flatnonzero(~found[group])
+    for step in range(1, SMALL):
+        at = at[at + step < ends[group[at]]]
+        if not len(at):
+            break
+        found[group[at[np.bitwise_count(points[at] ^ points[at + step]) <= distance]]] = True
+    return found
+
+
 def near_links(prints: DataFrame, distance: int = 4, sample_rows: int = 4096, seed: int = 42) -> DataFrame:
     """Links (node, other) that connect all fingerprints within ``distance`` bits.
 
@@ -160,15 +176,15 @@ def near_links(prints: DataFrame, distance: int = 4, sample_rows: int = 4096, se
     """
     sampled = prints.orderBy(F.xxhash64("print", F.lit(seed))).limit(sample_rows).toPandas()["print"]
     tree = build_tree(sampled.to_numpy("int64").view(np.uint64), distance, leaf_size=sample_rows // 16)
-    edges = np.linspace(0, BITS, distance + 2).astype(int)
+    edges = np.linspace(0, BITS, distance + 3).astype(int)
+    segments = [np.uint64(((1 << int(b - a)) - 1) << int(a)) for a, b in zip(edges[:-1], edges[1:])]
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             points = batch["print"].to_numpy("int64").view(np.uint64)
             for leaf, at in route(tree, points, distance):
-                for k, (a, b) in enumerate(zip(edges[:-1], edges[1:])):
-                    part = (points[at] >> np.uint64(a)) & np.uint64((1 << int(b - a)) - 1)
-                    yield pd.DataFrame({"leaf": leaf, "part": (part.astype(np.int64) * len(edges)) + k,
+                for k, (a, b) in enumerate(combinations(segments, 2)):
+                    yield pd.DataFrame({"leaf": (leaf << 16) + k, "part": (points[at] & (a | b)).view(np.int64),
                                         "print": points[at].view(np.int64)})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,10 +192,10 @@ def near_links(prints: DataFrame, distance: int = 4, sample_rows: int = 4096, se
             keys = rows[["leaf", "part"]].to_numpy()
             starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
             points = rows["print"].to_numpy("int64").view(np.uint64)
-            for group in np.split(points, starts[1:]):
-                if len(group) > 1:
-                    for a, b in _links_in(group, distance):
-                        yield pd.DataFrame({"node": a.view(np.int64), "other": b.view(np.int64)})
+            ends = np.r_[starts[1:], len(points)]
+            for at in np.flatnonzero(_may_link(points, starts, ends, distance)):
+                for a, b in _links_in(points[starts[at]:ends[at]], distance):
+                    yield pd.DataFrame({"node": a.view(np.int64), "other": b.view(np.int64)})
 
         held: list[pd.DataFrame] = []  # the rows of a group that may go on in the next batch
         for batch in batches:
