@@ -41,6 +41,10 @@ def distance_within(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+#: Checked places of a text that are kept in mind at once.
+KNOWN_PLACES = 100_000
+
+
 def _pieces(start: int, end: int, budget: int, above: tuple = ()) -> Iterator[tuple[int, int, tuple]]:
     """Pieces (start, end, enclosing parts) of an item that allows ``budget`` edits.
 
@@ -65,9 +69,11 @@ class Items:
     def __init__(self, items: list[tuple[object, str]], error_rate: float):
         self.items = [(key, text) for key, text in items if text]
         pieces: dict[str, list[tuple[int, int, tuple]]] = {}
+        parts: dict[tuple[str, int], int] = {}  # the same part has the same number in all items
         for n, (_, text) in enumerate(self.items):
             for a, b, above in _pieces(0, len(text), int(error_rate * len(text))):
-                pieces.setdefault(text[a:b], []).append((n, a, above))
+                numbered = tuple((*part, parts.setdefault((text[part[0]:part[1]], part[2]), len(parts))) for part in above)
+                pieces.setdefault(text[a:b], []).append((n, a, numbered))
         self.automaton = ahocorasick.Automaton()
         for piece, uses in pieces.items():
             self.automaton.add_word(piece, (len(piece), uses))
@@ -76,14 +82,20 @@ class Items:
     def find(self, text: str) -> list[tuple[object, int]]:
         """(item, edit distance) of each item found in a normalised text, at its first verified place."""
         found: dict[int, int] = {}
+        known: dict[tuple[int, int], int] = {}  # edit distance by part and place
         for end, (length, uses) in self.automaton.iter(text) if len(self.automaton) else ():
             for n, offset, above in uses:
                 if n in found:
                     continue
                 item, zero, away = self.items[n][1], end + 1 - length - offset, 0
                 if zero < 0 or not text.startswith(item, zero):
-                    for a, b, budget in above:
-                        away = distance_within(item[a:b], text[max(0, zero + a - budget): max(0, zero + b + budget)])[0]
+                    for a, b, budget, part in above:
+                        away = known.get((part, zero + a))
+                        if away is None:
+                            if len(known) >= KNOWN_PLACES:
+                                known.clear()
+                            away = distance_within(item[a:b], text[max(0, zero + a - budget): max(0, zero + b + budget)])[0]
+                            known[part, zero + a] = away
                         if away > budget:
                             break
                     else:
