@@ -1,7 +1,11 @@
+import re
+
 import pytest
 
 from courtline.plans.cleaning import clean_lines
-from courtline.plans.features import build_features, matchup_features
+from courtline.plans.features import build_features, line_ups, matchup_features, player_rows
+from courtline.plans.players import player_rolling
+from courtline.plans.teams import allowed_totals, scored_totals
 from tests.worked_example import COLUMNS, EXPECTED, rounded, tables
 
 
@@ -36,3 +40,18 @@ def test_standardized_values_match_worked_example(spark):
             "min_stand": 0.5}
     table = build_features(clean_lines(*tables(spark)), 2, ["pts"])
     assert rounded(table, list(want))["01-07", 11] == [pytest.approx(x, abs=2e-4) for x in want.values()]
+
+
+def test_a_players_games_are_moved_once_for_all_their_windows(spark):
+    clean = clean_lines(*tables(spark), by_player=True)
+    assert sorted(clean.collect()) == sorted(clean_lines(*tables(spark)).collect())
+    plan = player_rolling(clean, 2, ["fpts"])._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(player_id" in plan and not re.search(r"hashpartitioning\(player_id#\d+L?, game_date", plan)
+
+
+def test_line_ups_add_up_to_team_and_position_totals(spark):
+    players = player_rows(clean_lines(*tables(spark)), 2, ["pts"])
+    sums = line_ups(players, ["pts"])
+    for totals in (scored_totals, allowed_totals):
+        for by_position in (False, True):
+            assert sorted(totals(sums, ["pts"], by_position).collect()) == sorted(totals(players, ["pts"], by_position).collect())
