@@ -1,5 +1,7 @@
 """Model searches: cut trees and first trees against forests of their own, stacked networks against single ones, and the search log."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from courtline.jobs.core import clean_fact
 from courtline.ml import bagged, network, stacked, tuning
 from courtline.ml.data import model_frame
 from courtline.plans.modeling import MODEL_FEATURES
-from courtline.session import materialize
+from courtline.session import checkpoint_dir, materialize
 from courtline.sources.files import append_log, read_log
 
 
@@ -114,6 +116,20 @@ def test_a_fit_in_one_task_equals_one_job_an_epoch(folded):
     assert [h["val_loss"] for h in fits[0][1]] == pytest.approx([h["val_loss"] for h in fits[1][1]])
 
 
+def copies(spark, name: str) -> int:
+    return len(list(Path(checkpoint_dir(spark)).glob(f"{name}-*")))
+
+
+def test_tables_of_all_periods_start_from_one_copy_of_the_games(spark, data_dir):
+    before = copies(spark, "player-rolling"), copies(spark, "line-ups")
+    tables = models.period_tables(spark, data_dir, [15, 50])
+    assert (copies(spark, "player-rolling"), copies(spark, "line-ups")) == (before[0] + 1, before[1] + 1)
+    own = spark.read.parquet(tables).where("rolling_period = 50")
+    want = model_frame(materialize(clean_fact(spark, data_dir), "test-clean"), 50)
+    columns = ["player_id", "game_date", "split", "fpts_avg_met", F.round("player_fpts_mean", 6), F.round(MODEL_FEATURES[0], 6)]
+    assert sorted(own.select(*columns).collect()) == sorted(want.select(*columns).collect())
+
+
 def test_trained_networks_beat_constants(spark, data_dir):
     tables = models.period_tables(spark, data_dir, [15, 50])
     train = spark.read.parquet(tables).where("split = 'train'")
