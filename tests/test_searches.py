@@ -130,6 +130,13 @@ def test_tables_of_all_periods_start_from_one_copy_of_the_games(spark, data_dir)
     assert sorted(own.select(*columns).collect()) == sorted(want.select(*columns).collect())
 
 
+def test_a_new_model_scores_the_table_it_was_fitted_on(spark, data_dir):
+    before = copies(spark, "player-rolling")
+    scored = models.score_saved_model(spark, data_dir)
+    assert copies(spark, "player-rolling") == before + 1
+    assert scored.count() == models.modeling_table(spark, data_dir, 60).count()
+
+
 def test_trained_networks_beat_constants(spark, data_dir):
     tables = models.period_tables(spark, data_dir, [15, 50])
     train = spark.read.parquet(tables).where("split = 'train'")
