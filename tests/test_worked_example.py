@@ -1,3 +1,4 @@
+import datetime as dt
 import re
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from courtline.plans.cleaning import clean_lines
 from courtline.plans.features import build_features, line_ups, matchup_features, player_rows
 from courtline.plans.players import player_rolling
-from courtline.plans.teams import allowed_totals, scored_totals
+from courtline.plans.teams import allowed_totals, position_grid, scored_totals
 from tests.worked_example import COLUMNS, EXPECTED, rounded, tables
 
 
@@ -55,3 +56,21 @@ def test_line_ups_add_up_to_team_and_position_totals(spark):
     for totals in (scored_totals, allowed_totals):
         for by_position in (False, True):
             assert sorted(totals(sums, ["pts"], by_position).collect()) == sorted(totals(players, ["pts"], by_position).collect())
+
+
+def test_player_games_are_moved_once_to_the_figures_of_both_teams(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = build_features(clean_lines(*tables(spark)), 2, ["pts"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(player_position" in plan
+    assert not re.search(r"hashpartitioning\((opponent_)?team_id", plan)
+
+
+def test_position_grid_keeps_sides_that_fielded_nobody_apart_from_sums_of_nothing(spark):
+    day = dt.date(2022, 1, 1)
+    rows = spark.createDataFrame([(1, 2, "G", day, None), (2, 1, "C", day, 4.0)],
+                                 "team_id long, opponent_team_id long, player_position string, game_date date, pts double")
+    got = {(r["team_id"], r["player_position"]): (r["pos_pts"], r["opp_pos_pts"]) for r in position_grid(rows, ["pts"]).collect()}
+    assert got == {(1, "G"): (0.0, None), (2, "G"): (None, 0.0), (2, "C"): (4.0, None), (1, "C"): (None, 4.0)}
