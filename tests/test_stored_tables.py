@@ -35,6 +35,15 @@ def test_backfill_keeps_lines_of_unknown_games_and_reports(spark, data_dir, tmp_
     assert report.where("game_id = -1 and not complete").count() == 2
 
 
+def test_backfill_gathers_no_season_in_one_task(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = feed.backfill_incomplete_games(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin [game_season" in plan and "SortMergeJoin" not in plan
+
+
 def test_csv_keeps_text_as_it_was(spark, tmp_path):
     texts = ["07", " 31 ", 'a "b", c', "back\\slash\\", "two\nlines", "cr\r\nlf", "Dončić", "\\N", "null", "#x", '"', None, ""]
     table = spark.createDataFrame([(i, t, i / 7) for i, t in enumerate(texts)] * 2, "id int, t string, x double")
