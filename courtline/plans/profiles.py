@@ -9,6 +9,11 @@ from courtline.operators.rolling import sum_or_zero
 from courtline.schema import COUNTS
 
 OFFENSE_STATS = ["fg3m", "reb", "ast", "stl", "blk", "turnover", "pf", "pts"]
+GAME = ["game_season", "team_id", "player_position", "game_id"]
+
+
+def _totals(rows: DataFrame, *more: str) -> DataFrame:
+    return rows.groupBy(*more, *GAME).agg(*[sum_or_zero(c).alias(c) for c in COUNTS])
 
 
 def season_box_totals(clean: DataFrame) -> DataFrame:
@@ -22,7 +27,9 @@ def season_box_totals(clean: DataFrame) -> DataFrame:
 
 
 def _profile(totals: DataFrame, keys, stats) -> DataFrame:
-    aggs = [F.count_distinct("game_id").alias("games")]
+    # A team has one row a game. Only among several teams do games need a distinct
+    # count, which keeps the sums of all counts for every single game.
+    aggs = [(F.count if "team_id" in keys else F.count_distinct)("game_id").alias("games")]
     for c in stats:
         aggs += [F.avg(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_std")]
     return totals.groupBy(*keys).agg(*aggs)
@@ -30,20 +37,18 @@ def _profile(totals: DataFrame, keys, stats) -> DataFrame:
 
 def season_defense_profile(clean: DataFrame) -> DataFrame:
     """Games faced, mean and deviation per game of each count allowed."""
-    totals = season_box_totals(clean).filter(F.col("side") == "opponent")
-    return _profile(totals, ["game_season", "player_position", "team_id"], COUNTS)
+    allowed = clean.withColumn("team_id", F.col("opponent_team_id"))
+    return _profile(_totals(allowed), ["game_season", "player_position", "team_id"], COUNTS)
 
 
 def season_offense_profile(clean: DataFrame) -> DataFrame:
     """Games, mean and deviation per game of eight counts produced."""
-    totals = season_box_totals(clean).filter(F.col("side") == "own")
-    return _profile(totals, ["game_season", "player_position", "team_id"], OFFENSE_STATS)
+    return _profile(_totals(clean), ["game_season", "player_position", "team_id"], OFFENSE_STATS)
 
 
 def season_league_profile(clean: DataFrame) -> DataFrame:
     """League-wide per-game output at each position, over all team-games."""
-    totals = season_box_totals(clean).filter(F.col("side") == "own")
-    return _profile(totals, ["game_season", "player_position"], OFFENSE_STATS)
+    return _profile(_totals(clean), ["game_season", "player_position"], OFFENSE_STATS)
 
 
 def mean_of_team_means(clean: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from courtline.plans.cleaning import clean_lines
 from courtline.plans.features import build_features, line_ups, matchup_features, player_rows
 from courtline.plans.players import player_rolling
+from courtline.plans.profiles import season_defense_profile, season_offense_profile
 from courtline.plans.teams import allowed_totals, position_grid, scored_totals
 from tests.worked_example import COLUMNS, EXPECTED, rounded, tables
 
@@ -74,3 +75,11 @@ def test_position_grid_keeps_sides_that_fielded_nobody_apart_from_sums_of_nothin
                                  "team_id long, opponent_team_id long, player_position string, game_date date, pts double")
     got = {(r["team_id"], r["player_position"]): (r["pos_pts"], r["opp_pos_pts"]) for r in position_grid(rows, ["pts"]).collect()}
     assert got == {(1, "G"): (0.0, None), (2, "G"): (None, 0.0), (2, "C"): (4.0, None), (1, "C"): (None, 4.0)}
+
+
+@pytest.mark.parametrize("profile,pts", [(season_offense_profile, [20, 30, 10, 25, 27]), (season_defense_profile, [18, 12, 12, 20, 18])])
+def test_season_profiles_count_a_teams_games_without_keeping_each(spark, profile, pts):
+    table = profile(clean_lines(*tables(spark)))
+    row = table.where("team_id = 1 and player_position = 'G'").first()
+    assert row["games"] == len(pts) and row["pts_mean"] == pytest.approx(sum(pts) / len(pts))
+    assert "distinct" not in table._jdf.queryExecution().executedPlan().toString()
