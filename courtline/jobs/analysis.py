@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtline.jobs.core import FORM_COLUMNS, TEAM_COLUMNS, clean_fact, shared_fact
+from courtline.jobs.core import FORM_COLUMNS, clean_fact, shared_fact
 from courtline.operators import moments
 from courtline.operators.ordered import rank_quantiles
 from courtline.plans import players, profiles, quality, reports, teams
 from courtline.plans.cleaning import latest_records
-from courtline.schema import BOX_LINES, COUNTS
+from courtline.schema import BOX_LINES
 from courtline.session import scratch_path
 from courtline.sources.files import read_stored, write_table
 from courtline.sources.tables import LeagueTables
@@ -66,7 +66,7 @@ def overtime_games(spark: SparkSession, root: str) -> DataFrame:
 
 def season_box_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per side, season, team, position and game: the summed 15 counts."""
-    return profiles.season_box_totals(shared_fact(spark, root, "game_id", "game_season", *TEAM_COLUMNS, *COUNTS))
+    return profiles.season_box_totals(clean_fact(spark, root))
 
 
 def season_defense_profile(spark: SparkSession, root: str) -> DataFrame:

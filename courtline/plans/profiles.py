@@ -18,12 +18,14 @@ def _totals(rows: DataFrame, *more: str) -> DataFrame:
 
 def season_box_totals(clean: DataFrame) -> DataFrame:
     """Per side ('own' by team, 'opponent' by conceding team), season, team,
-    position and game: the summed 15 counts."""
-    def side(name, key):
-        return clean.groupBy("game_season", F.col(key).alias("team_id"), "player_position", "game_id") \
-            .agg(*[sum_or_zero(c).alias(c) for c in COUNTS]) \
-            .select(F.lit(name).alias("side"), "game_season", "team_id", "player_position", "game_id", *COUNTS)
-    return side("own", "team_id").unionByName(side("opponent", "opponent_team_id"))
+    position and game: the summed 15 counts.
+
+    Player games are moved once, by game. Both sides are added up where a game's rows lie.
+    """
+    sides = F.inline(F.array(*(F.struct(F.lit(name).alias("side"), F.col(team).alias("team_id"))
+                               for name, team in (("own", "team_id"), ("opponent", "opponent_team_id")))))
+    dealt = clean.select(*GAME, "opponent_team_id", *COUNTS).repartition("game_id")
+    return _totals(dealt.select("game_season", "player_position", "game_id", *COUNTS, sides), "side").select("side", *GAME, *COUNTS)
 
 
 def _profile(totals: DataFrame, keys, stats) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from courtline.plans.cleaning import clean_lines
 from courtline.plans.features import build_features, line_ups, matchup_features, player_rows
 from courtline.plans.players import player_rolling
-from courtline.plans.profiles import season_defense_profile, season_offense_profile
+from courtline.plans.profiles import season_box_totals, season_defense_profile, season_offense_profile
 from courtline.plans.teams import allowed_totals, position_grid, scored_totals
 from tests.worked_example import COLUMNS, EXPECTED, rounded, tables
 
@@ -77,6 +77,19 @@ def test_position_grid_keeps_sides_that_fielded_nobody_apart_from_sums_of_nothin
     assert got == {(1, "G"): (0.0, None), (2, "G"): (None, 0.0), (2, "C"): (4.0, None), (1, "C"): (None, 4.0)}
 
 
+def test_season_totals_move_player_games_once_for_both_sides(spark):
+    clean = clean_lines(*tables(spark))
+    totals = season_box_totals(clean)
+    got = {(r["side"], r["team_id"], r["player_position"]): r["pts"] for r in totals.where("game_id = 1").collect()}
+    assert got == {("own", 1, "G"): 20, ("own", 1, "C"): 10, ("own", 2, "G"): 18, ("own", 2, "C"): 8,
+                   ("opponent", 2, "G"): 20, ("opponent", 2, "C"): 10, ("opponent", 1, "G"): 18, ("opponent", 1, "C"): 8}
+
+    def shuffles(table):
+        return table._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    assert shuffles(totals) == shuffles(clean) + 1
+
+
 @pytest.mark.parametrize("profile,pts", [(season_offense_profile, [20, 30, 10, 25, 27]), (season_defense_profile, [18, 12, 12, 20, 18])])
 def test_season_profiles_count_a_teams_games_without_keeping_each(spark, profile, pts):
     table = profile(clean_lines(*tables(spark)))
