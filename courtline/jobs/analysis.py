@@ -11,7 +11,7 @@ from courtline.operators.ordered import rank_quantiles
 from courtline.plans import players, profiles, quality, reports, teams
 from courtline.plans.cleaning import latest_records
 from courtline.schema import BOX_LINES
-from courtline.session import scratch_path
+from courtline.session import materialize, scratch_path
 from courtline.sources.files import read_stored, write_table
 from courtline.sources.tables import LeagueTables
 
@@ -208,10 +208,11 @@ def opponent_matchup_report(spark: SparkSession, root: str, as_of: str = "2024-0
 
 def matchup_differences(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
     """Actual minus expected fantasy points; team strength minus opponent allowance."""
-    clean = shared_fact(spark, root, *FORM_COLUMNS, "pts")
-    return reports.matchup_differences(players.player_rolling_form(clean, n),
-                                       teams.team_rolling_offense(clean, n),
-                                       teams.team_rolling_defense(clean, n))
+    # Rolled before they are stored, the player games aren't moved again for it.
+    form = materialize(players.player_rolling_form(clean_fact(spark, root, by_player=True), n).select(
+        "player_id", "game_date", "team_id", "opponent_team_id", "fpts", "player_fpts_mean"), "player-form")
+    return reports.matchup_differences(form, teams.team_rolling_offense(form, n, ["fpts"]),
+                                       teams.team_rolling_defense(form, n, ["fpts"]))
 
 
 def position_baseline_zscores(spark: SparkSession, root: str, n: int = 15) -> DataFrame:
