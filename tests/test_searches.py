@@ -130,6 +130,19 @@ def test_tables_of_all_periods_start_from_one_copy_of_the_games(spark, data_dir)
     assert sorted(own.select(*columns).collect()) == sorted(want.select(*columns).collect())
 
 
+def test_inputs_of_all_periods_take_the_teams_figures_at_once(spark, data_dir):
+    before = copies(spark, "team-side"), copies(spark, "league-teams")
+    tables = models.input_tables(spark, data_dir, [15, 50])
+    assert (copies(spark, "team-side"), copies(spark, "league-teams")) == (before[0] + 1, before[1] + 1)
+    clean = materialize(clean_fact(spark, data_dir), "test-clean")
+    keys = ["player_id", "game_date", "opponent_team_id", "split", "fpts_avg_met"]
+    for n in (15, 50):
+        got, want = (sorted(t.select(*keys, "fpts_normed", *MODEL_FEATURES).collect())
+                     for t in (spark.read.parquet(tables).where(f"rolling_period = {n}"), model_frame(clean, n)))
+        assert [r[:5] for r in got] == [r[:5] for r in want]
+        assert np.allclose([r[5:] for r in got], [r[5:] for r in want], atol=1e-9)
+
+
 def test_a_new_model_scores_the_table_it_was_fitted_on(spark, data_dir):
     before = copies(spark, "player-rolling")
     scored = models.score_saved_model(spark, data_dir)
