@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from courtline.functions.scalar import coerce_minutes
 from courtline.operators import ordered
+from courtline.operators.rolling import dealt
 from courtline.schema import API_PAGES
 from courtline.streaming.feed_stream import deliver_batch, read_sink, stream_records
 
@@ -51,3 +52,9 @@ def test_a_replayed_batch_delivers_nothing_twice(spark, data_dir, tmp_path):
     once = read_sink(spark, sink).count()
     deliver_batch(records, sink)
     assert read_sink(spark, sink).count() == once == records.select("id").distinct().count()
+
+
+def test_rows_for_windows_are_dealt_out_by_their_number(spark):
+    rows = spark.range(1000).withColumn("team", F.col("id") % 100)
+    sizes = [r["count"] for r in dealt(rows, ["team"], 1000, most=50).groupBy(F.spark_partition_id(), "team").count().collect()]
+    assert dealt(rows, ["team"], 1000, most=50).rdd.getNumPartitions() == 20 and sizes == [10] * 100
